@@ -8,7 +8,7 @@ Pandas UDF over one string column.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,9 +38,9 @@ def has_text(c: Column) -> Column:
     return F.coalesce(c.rlike(_HAS_NON_WS), F.lit(False))
 
 
-def tokens(text: Column) -> Column:
-    """``array<string>`` of lower-cased tokens of NFC text, in order."""
-    return F.regexp_extract_all(F.lower(nfc(F.coalesce(text, F.lit("")))), F.lit(TOKEN_PATTERN), 0)
+def tokens(nfc_text: Column) -> Column:
+    """``array<string>`` of lower-cased tokens, in order, of text already in NFC."""
+    return F.regexp_extract_all(F.lower(F.coalesce(nfc_text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
 
 
 def terms(toks: Column) -> Column:
@@ -57,13 +57,17 @@ def terms(toks: Column) -> Column:
     return F.concat(toks, pairs)
 
 
-def term_frequencies(term_array: Column) -> Column:
-    """``array<struct<term string, tf bigint>>``: each distinct term with its count.
+def term_frequencies(df: DataFrame, key: str, text_col: str) -> DataFrame:
+    """(key, term, tf): each distinct term of a row's NFC text with its count.
 
-    Counted inside the row (sort, then run lengths between the positions where
-    the term changes), so no shuffle is needed to get per-document counts.
+    Counted inside the row -- sort the terms, find the positions where the
+    term changes, and take the run lengths -- so per-document counts need no
+    shuffle.  Each intermediate array is its own projection, so it is computed
+    once per row rather than once per lambda call.
     """
-    s = F.array_sort(term_array)
+    toks = df.select(key, tokens(F.col(text_col)).alias("_tok"))
+    sorted_terms = toks.select(key, F.array_sort(terms(F.col("_tok"))).alias("_s"))
+    s = F.col("_s")
     n = F.size(s)
     starts = F.when(
         n > 0,
@@ -72,12 +76,15 @@ def term_frequencies(term_array: Column) -> Column:
             lambda i: (i == 1) | (F.element_at(s, i) != F.element_at(s, i - 1)),
         ),
     ).otherwise(F.array().cast("array<int>"))
-    return F.transform(
-        starts,
-        lambda st, k: F.struct(
-            F.element_at(s, st).alias("term"),
-            (
-                F.when(k + 1 < F.size(starts), F.element_at(starts, k + 2)).otherwise(n + 1) - st
-            ).cast("bigint").alias("tf"),
+    with_starts = sorted_terms.select(key, "_s", starts.alias("_st"))
+    st = F.col("_st")
+    pairs = F.transform(
+        st,
+        lambda p, k: F.struct(
+            F.element_at(s, p).alias("term"),
+            (F.when(k + 1 < F.size(st), F.element_at(st, k + 2)).otherwise(F.size(s) + 1) - p)
+            .cast("bigint")
+            .alias("tf"),
         ),
     )
+    return with_starts.select(key, F.explode(pairs).alias("_t")).select(key, "_t.term", "_t.tf")

@@ -20,7 +20,7 @@ from marketlens.config import (
     TEXT_WEIGHT,
 )
 from marketlens.functions.display import integer_text
-from marketlens.functions.text import term_frequencies, terms, tokens
+from marketlens.functions.text import nfc, term_frequencies
 from marketlens.operators.labels import resolve_columns
 
 NEVER_FLAGS = ("listing_id", "cluster", "price", "km_driven", "age")
@@ -52,9 +52,13 @@ def search_document(df: DataFrame, boost: int = 5) -> Column:
 
 
 def term_counts_of(df: DataFrame, text: Column, key: str) -> DataFrame:
-    """(key, term, tf) rows of a text column: unigrams + adjacent bigrams."""
-    tf = term_frequencies(terms(tokens(text)))
-    return df.select(F.col(key), F.explode(tf).alias("t")).select(key, "t.term", "t.tf")
+    """(key, term, tf) rows of a text column: unigrams + adjacent bigrams.
+
+    NFC runs in its own projection (a Python UDF cannot feed a lambda); the
+    tokenizing and counting after it are JVM-side array functions.
+    """
+    normalized = df.select(F.col(key), nfc(text).alias("_nfc"))
+    return term_frequencies(normalized, key, "_nfc")
 
 
 def term_counts(df: DataFrame, boost: int = 5) -> DataFrame:

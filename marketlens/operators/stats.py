@@ -185,82 +185,61 @@ def approx_quartiles(df: DataFrame, value: str = "price", by: str = "cluster", a
     )
 
 
-def _trend_moments(df: DataFrame, x: str, y: str) -> tuple[Column, Column]:
-    """Scalar subqueries: x statistics, and power sums of standardized x for the fit."""
-    pts = df.select(F.col(x).alias("x"), F.col(y).alias("y")).where(
-        F.col("x").isNotNull() & ~F.isnan("x") & F.col("y").isNotNull() & ~F.isnan("y")
-    )
-    stats = pts.agg(
-        F.struct(
-            F.avg("x").alias("mx"),
-            F.stddev_pop("x").alias("sx"),
-            F.count_distinct("x").alias("nd"),
-            F.min("x").alias("lo"),
-            F.max("x").alias("hi"),
-        ).alias("s")
-    ).scalar()
-    t = (F.col("x") - stats.getField("mx")) / stats.getField("sx")
-    y_ = F.col("y")
-    sums = pts.agg(
-        F.struct(
-            F.count(F.lit(1)).cast("double").alias("s0"),
-            F.sum(t).alias("s1"),
-            F.sum(t * t).alias("s2"),
-            F.sum(t * t * t).alias("s3"),
-            F.sum(t * t * t * t).alias("s4"),
-            F.sum(y_).alias("t0"),
-            F.sum(t * y_).alias("t1"),
-            F.sum(t * t * y_).alias("t2"),
-        ).alias("m")
-    ).scalar()
-    return stats, sums
-
-
-def _det3(a11, a12, a13, a21, a22, a23, a31, a32, a33):
-    return a11 * (a22 * a33 - a23 * a32) - a12 * (a21 * a33 - a23 * a31) + a13 * (a21 * a32 - a22 * a31)
-
-
-def polynomial_trend(df: DataFrame, x: str = "km_driven", y: str = "price") -> DataFrame:
+def trend_coefficients(df: DataFrame, x: str = "km_driven", y: str = "price") -> dict | None:
     """Least-squares ``y = a x^2 + b x + c`` over rows with both values.
 
-    x is standardized first (raw mileage makes the normal equations
-    ill-conditioned); the 3x3 system in the standardized variable is solved
-    by Cramer's rule in column expressions and mapped back to raw x.  Null
-    when x has fewer than three distinct values.
+    Two aggregations: the mean and spread of x, then the power sums of
+    standardized x (raw mileage makes the normal equations ill-conditioned).
+    Only these few numbers reach the driver, where the 3x3 system is solved
+    and mapped back to raw x.  None when x has fewer than three distinct
+    values.
     """
-    stats, sums = _trend_moments(df, x, y)
-    g = sums.getField
-    s0, s1, s2, s3, s4 = g("s0"), g("s1"), g("s2"), g("s3"), g("s4")
-    t0, t1, t2 = g("t0"), g("t1"), g("t2")
-    # Normal equations for y = p0 + p1 t + p2 t^2.
-    d = _det3(s0, s1, s2, s1, s2, s3, s2, s3, s4)
-    p0 = _det3(t0, s1, s2, t1, s2, s3, t2, s3, s4) / d
-    p1 = _det3(s0, t0, s2, s1, t1, s3, s2, t2, s4) / d
-    p2 = _det3(s0, s1, t0, s1, s2, t1, s2, s3, t2) / d
-    mx, sx = stats.getField("mx"), stats.getField("sx")
+    import numpy as np
+
+    pts = df.select(F.col(x).alias("x"), F.col(y).alias("y")).where(
+        F.col("x").isNotNull() & ~F.isnan("x") & F.col("y").isNotNull() & ~F.isnan("y")
+    )
+    st = pts.agg(
+        F.avg("x").alias("mx"), F.stddev_pop("x").alias("sx"), F.count_distinct("x").alias("nd"),
+        F.min("x").alias("lo"), F.max("x").alias("hi"),
+    ).first()
+    if st["nd"] is None or st["nd"] < 3:
+        return None
+    mx, sx = float(st["mx"]), float(st["sx"])
+    t = (F.col("x") - F.lit(mx)) / F.lit(sx)
+    yy = F.col("y")
+    m = pts.agg(
+        F.count(F.lit(1)).cast("double"), F.sum(t), F.sum(t * t), F.sum(t * t * t), F.sum(t * t * t * t),
+        F.sum(yy), F.sum(t * yy), F.sum(t * t * yy),
+    ).first()
+    s0, s1, s2, s3, s4, t0, t1, t2 = (float(v) for v in m)
+    p0, p1, p2 = np.linalg.solve(np.array([[s0, s1, s2], [s1, s2, s3], [s2, s3, s4]]), np.array([t0, t1, t2]))
     a = p2 / (sx * sx)
     b = p1 / sx - 2.0 * p2 * mx / (sx * sx)
     c = p0 - p1 * mx / sx + p2 * mx * mx / (sx * sx)
-    ok = stats.getField("nd") >= 3
-    spark = df.sparkSession
-    return spark.range(1).select(
-        F.when(ok, a).alias("a"), F.when(ok, b).alias("b"), F.when(ok, c).alias("c"),
-        F.when(ok, stats.getField("lo")).alias("_lo"), F.when(ok, stats.getField("hi")).alias("_hi"),
-    )
+    return {"a": float(a), "b": float(b), "c": float(c), "lo": float(st["lo"]), "hi": float(st["hi"])}
+
+
+def polynomial_trend(df: DataFrame, x: str = "km_driven", y: str = "price") -> DataFrame:
+    """The quadratic trend's coefficients as a one-row table (nulls when undefined)."""
+    coef = trend_coefficients(df, x, y)
+    row = (coef["a"], coef["b"], coef["c"]) if coef else (None, None, None)
+    return df.sparkSession.createDataFrame([row], "a double, b double, c double")
 
 
 def trend_curve(df: DataFrame, x: str = "km_driven", y: str = "price", points: int = 100) -> DataFrame:
     """The quadratic trend at ``points`` evenly spaced x values, both ends included."""
-    coef = polynomial_trend(df, x, y)
-    i = F.col("point")
-    xv = F.col("_lo") + i.cast("double") * (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1))
-    return (
-        coef.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-        .select(
-            F.col("point").cast("int").alias("point"),
-            xv.alias(x),
-            (F.col("a") * xv * xv + F.col("b") * xv + F.col("c")).alias(y),
-        )
+    coef = trend_coefficients(df, x, y)
+    spark = df.sparkSession
+    schema = f"point int, {x} double, {y} double"
+    if coef is None:
+        return spark.createDataFrame([], schema)
+    i = F.col("id")
+    xv = F.lit(coef["lo"]) + i.cast("double") * F.lit((coef["hi"] - coef["lo"]) / (points - 1))
+    return spark.range(points).select(
+        i.cast("int").alias("point"),
+        xv.alias(x),
+        (F.lit(coef["a"]) * xv * xv + F.lit(coef["b"]) * xv + F.lit(coef["c"])).alias(y),
     )
 
 

@@ -295,7 +295,7 @@ def approx_segment_quartiles(spark, data_dir):
 
 
 def polynomial_trend(spark, data_dir):
-    return sts.polynomial_trend(listings(spark, data_dir)).select("a", "b", "c")
+    return sts.polynomial_trend(listings(spark, data_dir))
 
 
 def trend_curve(spark, data_dir):
