@@ -37,8 +37,13 @@ from marketlens.operators.search import (
     tfidf_search,
     vectorize_queries,
 )
-from marketlens.session import output_path
-from marketlens.sources.catalogue import load_listings, read_table
+from marketlens.operators import merge
+from marketlens.operators import recommend as rec
+from marketlens.operators import segments as seg
+from marketlens.session import output_path, write_and_reload
+from marketlens.sources import exports
+from marketlens.sources.catalogue import load_listings, number_rows, read_catalogue_csv, read_table
+from marketlens.streaming import feeds
 
 DEMO_QUERY = "kaito lumen chính chủ"
 DEMO_FILTERS = flt.ListingFilters(vehicle_types=("Tay ga",), price=(10.0, 60.0))
@@ -394,3 +399,192 @@ def attach_listing_columns_job(spark, data_dir):
     views = read_table(spark, data_dir, "detail_views").select("view_id", "listing_id")
     return attach_listing_columns(views, listings(spark, data_dir)).select(
         "view_id", "listing_id", "brand", "model", "price", "km_driven", "age", "location")
+
+
+# ---- recommendations ----------------------------------------------------------
+
+def similar_listings(spark, data_dir, listing_id: int | None = None, top_k: int = 5):
+    seed = first_listing_id(spark, data_dir) if listing_id is None else listing_id
+    recs = rec.recommend(catalogue_index(spark, data_dir), seed, top_k, same_type=True)
+    return attach_listing_columns(recs, listings(spark, data_dir), ("brand", "model", "price")).select(
+        "listing_id", "similarity_score", "rank", "brand", "model", "price").orderBy("rank")
+
+
+def recommend_any_type(spark, data_dir, listing_id: int | None = None, top_k: int = 5):
+    seed = first_listing_id(spark, data_dir) if listing_id is None else listing_id
+    return rec.recommend(catalogue_index(spark, data_dir), seed, top_k, same_type=False)
+
+
+def recommend_numeric(spark, data_dir, listing_id: int | None = None, top_k: int = 5):
+    df = listings(spark, data_dir)
+    if listing_id is None:
+        complete = df.where(F.col("price").isNotNull() & F.col("km_driven").isNotNull() & F.col("age").isNotNull())
+        listing_id = complete.agg(F.min("listing_id")).first()[0]
+    return rec.recommend_numeric(df, listing_id, top_k)
+
+
+def recommend_all(spark, data_dir, top_k: int = 5):
+    """Five most similar same-type listings for every listing, stored as a table."""
+    recs = rec.recommend_batch(catalogue_index(spark, data_dir), None, top_k)
+    return write_and_reload(recs, output_path(spark, "recommendations", "all"))
+
+
+def recommend_viewed(spark, data_dir, top_k: int = 5):
+    """Recommendations for every listing buyers opened, stored as a table."""
+    views = read_table(spark, data_dir, "detail_views").select("listing_id")
+    recs = rec.recommend_batch(catalogue_index(spark, data_dir), views, top_k)
+    return write_and_reload(recs, output_path(spark, "recommendations", "viewed"))
+
+
+# ---- segments -----------------------------------------------------------------
+
+def stored_segment_model(spark, data_dir) -> seg.SegmentModel:
+    return seg.SegmentModel.from_tables(read_table(spark, data_dir, "segment_centroids"),
+                                        read_table(spark, data_dir, "segment_scaler"))
+
+
+def fit_segments(spark, data_dir, k: int = 5, seed: int = 42):
+    model, table = seg.fit_segments(listings(spark, data_dir), k, seed)
+    seg.save_segment_model(model, None, table, output_path(spark, "segments", "fitted"))
+    return table
+
+
+def assign_segments(spark, data_dir):
+    assigned = seg.assign_segments(listings(spark, data_dir), stored_segment_model(spark, data_dir))
+    return write_and_reload(assigned, output_path(spark, "segments", "assigned"))
+
+
+def save_segment_model(spark, data_dir):
+    df = listings(spark, data_dir)
+    model = stored_segment_model(spark, data_dir)
+    stats = seg.segment_statistics(seg.assign_segments(df, model), df)
+    path = output_path(spark, "segments", "model")
+    seg.save_segment_model(model, labels(spark, data_dir), stats, path)
+    reloaded, reloaded_labels = seg.load_segment_model(spark, path)
+    assigned = seg.assign_segments(df, reloaded)
+    return attach_segment_labels(assigned, reloaded_labels).select("listing_id", "cluster", "distance", "cluster_name")
+
+
+def segment_catalogue(spark, data_dir, k: int = 5, seed: int = 42):
+    """Refit segments, name them by centroid price after the stored model, and
+    write every listing's new segment."""
+    df = listings(spark, data_dir)
+    model, _ = seg.fit_segments(df, k, seed)
+    names = seg.labels_by_price(model, read_table(spark, data_dir, "segment_centroids"), labels(spark, data_dir))
+    assigned = attach_segment_labels(seg.assign_segments(df, model), names)
+    return write_and_reload(assigned.select("listing_id", "cluster", "cluster_name", "distance"),
+                            output_path(spark, "segments", "catalogue"))
+
+
+# ---- catalogue maintenance ------------------------------------------------------
+
+def load_catalogue(spark, data_dir):
+    """Validated catalogue written as a table and read back."""
+    return write_and_reload(listings(spark, data_dir), output_path(spark, "catalogue", "validated"))
+
+
+def import_catalogue(spark, csv_path: str):
+    """Typed catalogue table from CSV files with header."""
+    return write_and_reload(read_catalogue_csv(spark, csv_path), output_path(spark, "catalogue", "imported"))
+
+
+def number_listings(spark, data_dir):
+    numbered = number_rows(listings(spark, data_dir), ["posted_at", "listing_id"])
+    return write_and_reload(numbered, output_path(spark, "catalogue", "numbered"))
+
+
+def refresh_catalogue(spark, data_dir):
+    updates = read_table(spark, data_dir, "listing_updates")
+    merged = merge.refresh_catalogue(listings(spark, data_dir), updates)
+    return write_and_reload(merged, output_path(spark, "catalogue", "refreshed"))
+
+
+def stream_catalogue_updates(spark, data_dir, source: str | None = None, max_files_per_trigger: int | None = None):
+    """Stream the feed into the catalogue; returns the final catalogue."""
+    src = source or f"{data_dir.rstrip('/')}/listing_updates.parquet"
+    schema = read_table(spark, data_dir, "listing_updates").schema
+    root = output_path(spark, "streams", "catalogue")
+    feeds.run_catalogue_stream(spark, listings(spark, data_dir), src, schema, f"{root}/table",
+                               f"{root}/checkpoint", max_files_per_trigger)
+    return feeds.current_catalogue(spark, f"{root}/table")
+
+
+def stream_search_log(spark, data_dir, source: str | None = None, max_files_per_trigger: int | None = None):
+    """Answer the search log as a stream against the stored index."""
+    src = source or f"{data_dir.rstrip('/')}/search_log.parquet"
+    schema = read_table(spark, data_dir, "search_log").schema
+    index = catalogue_index(spark, data_dir)
+    root = output_path(spark, "streams", "search")
+    feeds.run_search_stream(spark, index.path, listings(spark, data_dir), src, schema, f"{root}/results",
+                            f"{root}/checkpoint", max_files_per_trigger=max_files_per_trigger)
+    return feeds.search_answers(spark, f"{root}/results")
+
+
+def stream_segment_assignment(spark, data_dir, source: str | None = None, max_files_per_trigger: int | None = None):
+    src = source or f"{data_dir.rstrip('/')}/listing_updates.parquet"
+    schema = read_table(spark, data_dir, "listing_updates").schema
+    root = output_path(spark, "streams", "segments")
+    feeds.run_segment_stream(spark, stored_segment_model(spark, data_dir), src, schema, f"{root}/results",
+                             f"{root}/checkpoint", max_files_per_trigger)
+    return spark.read.parquet(f"{root}/results")
+
+
+# ---- exports ------------------------------------------------------------------------
+
+EXPORT_BRANDS = ("Kaito", "Yoshida", "Suzari")
+EXPORT_SEGMENTS = ("Tất cả",)
+
+
+def export_selection(spark, data_dir, brands=EXPORT_BRANDS, segment_names=EXPORT_SEGMENTS, columns=None):
+    df = flt.filter_by_segment_label(listings(spark, data_dir), labels(spark, data_dir), list(brands),
+                                     list(segment_names))
+    cols = columns or ("brand", "model", "price", "km_driven", "age", "location", "cluster")
+    return lst.export_projection(df, labels(spark, data_dir), cols)
+
+
+def export_catalogue_csv(spark, data_dir, **kw):
+    out, headers = export_selection(spark, data_dir, **kw)
+    path = output_path(spark, "exports", "csv")
+    exports.export_csv(out, path, headers)
+    return exports.read_export_csv(spark, path, out.schema, headers)
+
+
+def export_catalogue_json(spark, data_dir, array: bool = False, **kw):
+    out, headers = export_selection(spark, data_dir, **kw)
+    path = output_path(spark, "exports", "json")
+    exports.export_json(out, path, headers, array)
+    return exports.read_export_json(spark, path, out.schema, headers, array)
+
+
+def export_catalogue_xlsx(spark, data_dir, **kw):
+    out, headers = export_selection(spark, data_dir, **kw)
+    path = output_path(spark, "exports", "xlsx")
+    exports.export_xlsx(out, path, headers)
+    return exports.read_export_xlsx(spark, path, out.schema, headers)
+
+
+# ---- all reports ----------------------------------------------------------------------
+
+REPORTS = (
+    "catalogue_overview", "market_kpis", "segment_profile", "segment_price_stats", "segment_distribution",
+    "top_brands", "top_locations", "top_brands_by_price", "brand_share_top10", "brand_stats", "location_stats",
+    "brand_leaderboard", "location_leaderboard", "brand_insights", "location_insights", "brand_segment_crosstab",
+    "location_segment_crosstab", "facet_values", "range_bounds", "price_histogram", "age_histogram",
+    "price_bands", "km_bands", "correlation_matrix", "box_stats", "box_outliers", "trend_curve",
+    "describe_numeric", "missing_values", "table_shape",
+)
+
+
+def market_report(spark, data_dir):
+    """Every market and data-quality report, each written as its own table.
+
+    Returns one row per report with the table's path and row count.
+    """
+    root = output_path(spark, "reports")
+    rows = []
+    for name in REPORTS:
+        table = globals()[name](spark, data_dir)
+        path = f"{root}/{name}"
+        table.write.mode("overwrite").parquet(path)
+        rows.append((name, path, spark.read.parquet(path).count()))
+    return spark.createDataFrame(rows, "report string, path string, rows long")

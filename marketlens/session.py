@@ -3,9 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+_fallback: Callable[[SparkSession], str] | None = None
+
+
+def register_fallback(provider: Callable[[SparkSession], str] | None) -> None:
+    """Let an application supply the shared folder when the session names none.
+
+    The provider runs once per session and its folder is set as
+    ``spark.checkpoint.dir``; a folder the cluster already names always wins.
+    """
+    global _fallback
+    _fallback = provider
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -17,6 +30,9 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root and _fallback is not None:
+        root = _fallback(spark)
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
