@@ -17,7 +17,6 @@ from marketlens.operators.features import fit_vocabulary, term_counts_of, unit_w
 from marketlens.operators.filters import ListingFilters, array_filter_predicate, bound_predicate
 from marketlens.operators.index import HybridIndex
 from marketlens.operators.listings import browse
-from marketlens.functions.display import integer_text
 
 # Scores are ranked after rounding to this many decimals, so values equal up
 # to floating-point noise tie and fall back to the id order.
@@ -83,7 +82,17 @@ def search_listings(index: HybridIndex, catalogue: DataFrame, query: str | None,
 def batch_search(index: HybridIndex, catalogue: DataFrame, queries: DataFrame, top_k: int = 10) -> DataFrame:
     """Every query of a search log with its own filters; top ``top_k`` per query.
 
-    Plan: query vectors join the postings on term (a shuffle join, or a
+    Uses the tiled plan (``batch_search_tiled``), which never materializes
+    (query, listing, term) rows; ``batch_search_join`` is the same result as
+    a join plan.
+    """
+    return batch_search_tiled(index, catalogue, queries, top_k)
+
+
+def batch_search_join(index: HybridIndex, catalogue: DataFrame, queries: DataFrame, top_k: int = 10) -> DataFrame:
+    """``batch_search`` as one join plan.
+
+    Query vectors join the postings on term (a shuffle join, or a
     broadcast when AQE sees a small side; hot terms are split by AQE's skew
     join), products are summed per (query, listing) with map-side partial
     aggregation, listing attributes and the query's filters are joined on, the
@@ -163,7 +172,144 @@ def attach_listing_columns(hits: DataFrame, catalogue: DataFrame,
     return hits.join(catalogue.select("listing_id", *columns), "listing_id")
 
 
-__all__ = [
-    "attach_listing_columns", "batch_search", "hybrid_search", "integer_text", "search_listings",
-    "tfidf_search", "vectorize_queries",
-]
+
+# ---- many queries: tiled exact scoring ------------------------------------------
+
+TILED_SCHEMA = "query_id long, listing_id long, search_score double, rank int"
+_FILTER_LISTS = (("brands", "brand"), ("vehicle_types", "vehicle_type_display"), ("locations", "location"))
+
+
+def _list_unset(values) -> bool:
+    from marketlens.config import ALL_SENTINEL
+
+    return values is None or len(values) == 0 or ALL_SENTINEL in list(values)
+
+
+def _score_query_block(top_k: int, tw: float):
+    import numpy as np
+    import pandas as pd
+
+    def nan_to_none(v):
+        return None if v is None or (isinstance(v, float) and v != v) else v
+
+    def score(key, qs: pd.DataFrame, ls: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"query_id": [], "listing_id": [], "search_score": [], "rank": []})
+        if len(qs) == 0 or len(ls) == 0:
+            return empty
+        l_ids = ls["listing_id"].to_numpy(np.int64)
+        l_lens = ls["tids"].map(len).to_numpy()
+        if l_lens.sum() == 0:
+            return empty
+        # Listing tile as a (local vocabulary x listings) matrix; each query
+        # term gathers one row, so work is (query terms x listings).
+        l_t = np.concatenate(ls["tids"].to_numpy()).astype(np.int64)
+        l_w = np.concatenate(ls["tws"].to_numpy()).astype(np.float64)
+        vocab, local = np.unique(l_t, return_inverse=True)
+        lt = np.zeros((len(vocab), len(ls)))
+        lt[local, np.repeat(np.arange(len(ls)), l_lens)] = l_w
+        q_lens = qs["tids"].map(len).to_numpy()
+        q_t = np.concatenate(qs["tids"].to_numpy()).astype(np.int64)
+        q_w = np.concatenate(qs["tws"].to_numpy()).astype(np.float64)
+        q_row = np.repeat(np.arange(len(qs)), q_lens)
+        pos = np.minimum(np.searchsorted(vocab, q_t), len(vocab) - 1)
+        hit = vocab[pos] == q_t
+        q_row, pos, q_w = q_row[hit], pos[hit], q_w[hit]
+        dots = np.zeros((len(qs), len(ls)))
+        if len(q_row):
+            contrib = lt[pos] * q_w[:, None]
+            starts = np.flatnonzero(np.r_[True, q_row[1:] != q_row[:-1]])
+            dots[q_row[starts]] = np.add.reduceat(contrib, starts, axis=0)
+        norm = ls["norm"].to_numpy(np.float64)
+        sc = np.where(norm > 0, tw * dots / np.where(norm > 0, norm, 1.0), 0.0)
+        ok = sc > 0
+        # Per-query filters, evaluated against the listing tile's attributes.
+        attrs = {c: ls[c].to_numpy(object) for _, c in _FILTER_LISTS}
+        meas = {c: ls[c].to_numpy(np.float64, na_value=np.nan) for c in ("price", "km_driven", "age")}
+        for i, q in enumerate(qs.itertuples(index=False)):
+            if not ok[i].any():
+                continue
+            m = ok[i]
+            for qcol, lcol in _FILTER_LISTS:
+                vals = getattr(q, qcol)
+                if not _list_unset(vals):
+                    m = m & np.isin(attrs[lcol], np.asarray(list(vals), dtype=object))
+            for lcol, lo, hi in (("price", q.price_min, q.price_max), ("km_driven", None, q.km_max),
+                                 ("age", None, q.age_max)):
+                lo, hi = nan_to_none(lo), nan_to_none(hi)
+                x = meas[lcol]
+                if lo is not None:
+                    m = m & ~np.isnan(x) & (x >= lo)
+                if hi is not None:
+                    m = m & ~np.isnan(x) & (x <= hi)
+            ok[i] = m
+        ranked = np.where(ok, np.round(sc, RANK_DIGITS), -np.inf)
+        k = min(top_k, len(ls))
+        order = np.lexsort((np.broadcast_to(l_ids, sc.shape), -ranked), axis=1)[:, :k]
+        rows = np.arange(len(qs))[:, None]
+        keep = np.isfinite(ranked[rows, order]).ravel()
+        return pd.DataFrame({
+            "query_id": np.repeat(qs["query_id"].to_numpy(np.int64), k)[keep],
+            "listing_id": l_ids[order].ravel()[keep],
+            "search_score": sc[rows, order].ravel()[keep],
+            "rank": np.tile(np.arange(1, k + 1), len(qs))[keep].astype(np.int32),
+        })
+
+    return score
+
+
+def batch_search_tiled(index: HybridIndex, catalogue: DataFrame, queries: DataFrame, top_k: int = 10,
+                       query_tile: int = 1024, listing_tile: int = 2048) -> DataFrame:
+    """``batch_search`` without materializing (query, listing, term) rows.
+
+    Queries and listings are hashed into tiles of bounded size; every query
+    tile meets every listing tile in one ``cogroup`` task, where NumPy scores
+    the block (each query term gathers one row of the listing tile's term
+    matrix), applies each query's filters and keeps its top ``top_k``.  A
+    per-query limit merges the tiles.  Exact: every listing is scored.
+    """
+    tw = index.settings.get("text_weight", TEXT_WEIGHT)
+    vocab_ids = F.broadcast(index.vocabulary.select("term", "term_id"))
+    q_vec = (
+        vectorize_queries(index, queries).join(vocab_ids, "term")
+        .groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term_id", "weight"))).alias("t"))
+    )
+    l_vec = (
+        index.postings.join(vocab_ids, "term")
+        .groupBy("listing_id").agg(F.sort_array(F.collect_list(F.struct("term_id", "weight"))).alias("t"))
+    )
+    n_q = q_vec.agg(F.count(F.lit(1))).first()[0]
+    n_l = l_vec.agg(F.count(F.lit(1))).first()[0]
+    if not n_q or not n_l:
+        return index.spark.createDataFrame([], TILED_SCHEMA)
+    q_tiles = -(-n_q // query_tile)
+    l_tiles = -(-n_l // listing_tile)
+    qside = (
+        queries.select("query_id", "brands", "vehicle_types", "locations", "price_min", "price_max", "km_max",
+                       "age_max")
+        .join(q_vec, "query_id")
+        .select(
+            F.pmod(F.xxhash64("query_id"), F.lit(q_tiles)).cast("int").alias("q_tile"),
+            F.explode(F.sequence(F.lit(0), F.lit(l_tiles - 1))).alias("l_tile"),
+            "query_id", F.col("t.term_id").alias("tids"), F.col("t.weight").alias("tws"),
+            "brands", "vehicle_types", "locations", "price_min", "price_max", "km_max", "age_max",
+        )
+    )
+    lside = (
+        catalogue.select("listing_id", "brand", "vehicle_type_display", "location", "price", "km_driven", "age")
+        .join(index.items.select("listing_id", "norm"), "listing_id")
+        .join(l_vec, "listing_id")
+        .select(
+            F.explode(F.sequence(F.lit(0), F.lit(q_tiles - 1))).alias("q_tile"),
+            F.pmod(F.xxhash64("listing_id"), F.lit(l_tiles)).cast("int").alias("l_tile"),
+            "listing_id", "norm", F.col("t.term_id").alias("tids"), F.col("t.weight").alias("tws"),
+            "brand", "vehicle_type_display", "location", "price", "km_driven", "age",
+        )
+    )
+    per_tile = qside.groupBy("q_tile", "l_tile").cogroup(lside.groupBy("q_tile", "l_tile")).applyInPandas(
+        _score_query_block(top_k, tw), TILED_SCHEMA)
+    w = Window.partitionBy("query_id").orderBy(F.desc(rank_key("search_score")), "listing_id")
+    return (
+        per_tile.select("query_id", "listing_id", "search_score", F.row_number().over(w).alias("r"))
+        .where(F.col("r") <= top_k)
+        .select("query_id", "listing_id", "search_score", F.col("r").cast("int").alias("rank"))
+    )
