@@ -575,16 +575,22 @@ REPORTS = (
 )
 
 
-def market_report(spark, data_dir):
+def market_report(spark, data_dir, parallel_jobs: int = 4):
     """Every market and data-quality report, each written as its own table.
 
+    The reports are independent small jobs, so up to ``parallel_jobs`` of them
+    are submitted at once from driver threads and share the executors.
     Returns one row per report with the table's path and row count.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     root = output_path(spark, "reports")
-    rows = []
-    for name in REPORTS:
-        table = globals()[name](spark, data_dir)
+
+    def write(name: str):
         path = f"{root}/{name}"
-        table.write.mode("overwrite").parquet(path)
-        rows.append((name, path, spark.read.parquet(path).count()))
+        globals()[name](spark, data_dir).write.mode("overwrite").parquet(path)
+        return name, path, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        rows = list(pool.map(write, REPORTS))
     return spark.createDataFrame(rows, "report string, path string, rows long")
