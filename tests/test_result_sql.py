@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from marketlens.plans import jobs
-from marketlens.plans.reference_sql import QUERY_SQL
+from marketlens.plans.result_sql import QUERY_SQL
 
 TABLES = ("listings", "segment_labels", "detail_views")
 JOB_NAMES = {"attach_segment_labels": "attach_segment_labels_job", "attach_listing_columns": "attach_listing_columns_job"}
