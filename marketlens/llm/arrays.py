@@ -55,6 +55,20 @@ def blocks(offsets: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
+def slice_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray = _BYTE_CODES) -> np.ndarray:
+    """A 64-bit hash of every slice ``data[start:end]``, from running sums of a polynomial."""
+    powers = np.full(len(data), _BASE, dtype=np.uint64)
+    powers[:1] = 1
+    np.multiply.accumulate(powers, out=powers)
+    powers *= codes[data]
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(powers, out=sums[1:])
+    powers[:] = _BASE_INVERSE
+    powers[:1] = 1
+    np.multiply.accumulate(powers, out=powers)
+    return mix((sums[end] - sums[start]) * powers[start])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word (A-Z lower-cased, split at ASCII white space).
 
@@ -72,16 +86,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts[edges] = inside[edges]
     ends[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    powers = np.full(n, _BASE, dtype=np.uint64)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    powers *= _LOWER_CODES[data]
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(powers, out=sums[1:])
-    powers[:] = _BASE_INVERSE
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    hashes = mix((sums[end] - sums[start]) * powers[start])
+    hashes = slice_hashes(data, start, end, _LOWER_CODES)
     return hashes, np.searchsorted(start, offsets)
 
 

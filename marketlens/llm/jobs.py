@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, chat, decontaminate, language, licenses, quality, secrets, sharding
+from marketlens.llm import bpe, chat, decontaminate, language, licenses, passages, quality, secrets, sharding
 from marketlens.session import output_path
 
 
@@ -108,3 +108,15 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages that earlier ones hold."""
+    cut = passages.remove_repeated_passages(_table(spark, data_dir, "documents"), "doc_id", "text")
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
