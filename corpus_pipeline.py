@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, decontaminate, jobs, quality, secrets
+from marketlens.llm import bpe, decontaminate, jobs, near_duplicates, quality, secrets
 from marketlens.session import output_path, write_and_reload
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -23,10 +23,18 @@ def keep_clean_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return judged.where("kept").select("doc_id", text.alias("text"), "lang", "source", F.length(text).cast("long").alias("n_chars"))
 
 
+def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies: the one with the smallest id."""
+    kept = near_duplicates.near_duplicates(docs, "doc_id", "text").where("kept")
+    kept = write_and_reload(kept.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("n")), output_path(spark, "kept"))
+    one = docs.join(kept.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(kept["id"]), "left_semi").select(*COLUMNS)
+    # Only a table with repeated ids needs its texts sorted out by id.
+    return one.dropDuplicates(["doc_id", "text"]) if kept.where("n > 1").head(1) else one
+
+
 def remove_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents that contain a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
+    return decontaminate.drop_leaks(docs.select(*COLUMNS), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,6 +53,7 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", keep_clean_text),
+    ("near duplicates", keep_one_copy),
     ("benchmark decontamination", remove_leaks),
     ("secret scans", mask_secrets),
     ("tokens", encode),

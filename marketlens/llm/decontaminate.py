@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,6 +86,19 @@ class EditSearch:
         return found
 
 
+def _pattern_groups(items: DataFrame, key: str, text: str, group_bytes: int) -> Iterator[Broadcast]:
+    """Ids and folded texts of the items, in broadcasts of about ``group_bytes``."""
+    wanted = items.select(items[key].cast("long").alias("i"), items[text].alias("t"))
+    wanted = wanted.where("i is not null and trim(t) <> ''")
+    groups = 1 + (wanted.agg(F.sum(F.octet_length("t"))).first()[0] or 0) // group_bytes
+    for group in range(groups):
+        members = wanted.where(F.pmod(F.xxhash64("i", "t"), F.lit(groups)) == group).distinct().collect()
+        # Several texts may share an id, so patterns are numbered afresh.
+        patterns = {n: folded(r["t"]) for n, r in enumerate(members) if folded(r["t"])}
+        if patterns:
+            yield items.sparkSession.sparkContext.broadcast(([r["i"] for r in members], patterns))
+
+
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -108,22 +122,10 @@ def find_leaks(
     items count once, and items without an id are ignored. Other columns are
     ignored.
     """
-    wanted = items.select(items[item_key].cast("long").alias("i"), items[item_text].alias("t")).where(
-        "i is not null and trim(t) <> ''"
-    )
-    total = wanted.agg(F.sum(F.octet_length("t"))).first()[0] or 0
-    groups = 1 + total // group_bytes
     rows = docs.select(docs[key].alias("k"), docs[text].cast("string").alias("t"))
     kind = rows.schema["k"].dataType.simpleString()
-    spark, found = docs.sparkSession, None
-    for group in range(groups):
-        members = wanted.where(F.pmod(F.xxhash64("i", "t"), F.lit(groups)) == group).distinct().collect()
-        # Several texts may share an id, so patterns are numbered afresh.
-        names = [r["i"] for r in members]
-        patterns = {n: folded(r["t"]) for n, r in enumerate(members) if folded(r["t"])}
-        if not patterns:
-            continue
-        search = spark.sparkContext.broadcast((names, patterns))
+    found = None
+    for search in _pattern_groups(items, item_key, item_text, group_bytes):
 
         def scan(batches: Iterator[pa.RecordBatch], search=search) -> Iterator[pa.RecordBatch]:
             names, patterns = search.value
@@ -145,5 +147,30 @@ def find_leaks(
         part = rows.mapInArrow(scan, f"k {kind}, i long, edits int")
         found = part if found is None else found.union(part)
     if found is None:
-        found = spark.createDataFrame([], f"k {kind}, i long, edits int")
+        found = docs.sparkSession.createDataFrame([], f"k {kind}, i long, edits int")
     return found.select(F.col("k").alias(key), F.col("i").alias(item_key), "edits")
+
+
+def drop_leaks(
+    docs: DataFrame,
+    items: DataFrame,
+    text: str = "text",
+    item_key: str = "item_id",
+    item_text: str = "text",
+    error_rate: float = 0.05,
+    group_bytes: int = 16 << 20,
+) -> DataFrame:
+    """The documents that contain no test item, as :func:`find_leaks` defines it.
+
+    Rows pass through whole, with all their columns, and nothing is shuffled.
+    """
+    at = docs.columns.index(text)
+    for search in _pattern_groups(items, item_key, item_text, group_bytes):
+
+        def sift(batches: Iterator[pa.RecordBatch], search=search) -> Iterator[pa.RecordBatch]:
+            matcher = EditSearch(search.value[1], error_rate)
+            for batch in batches:
+                yield batch.filter(pa.array([not matcher.search(folded(t.as_py())) for t in batch.column(at)], pa.bool_()))
+
+        docs = docs.mapInArrow(sift, docs.schema)
+    return docs

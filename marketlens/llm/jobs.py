@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, chat, decontaminate, language, licenses, passages, quality, secrets, sharding
+from marketlens.llm import bpe, chat, decontaminate, language, licenses, near_duplicates, passages, quality, secrets, sharding
 from marketlens.session import output_path
 
 
@@ -120,3 +120,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with nearly the same three-word shingles."""
+    docs = _table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicates(docs, "doc_id", "text", shingle_words=3, percent=85)
