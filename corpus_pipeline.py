@@ -19,6 +19,9 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_clean_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that are not prose, and documents that are hardly any."""
     judged = quality.clean_lines(docs, "doc_id", "text", keep=("lang", "source"))
+    # Written before it is filtered: Spark would move the filter below the
+    # measures and work them out anew for every line and word.
+    judged = write_and_reload(judged, output_path(spark, "judged"))
     text = F.col("clean_text")
     return judged.where("kept").select("doc_id", text.alias("text"), "lang", "source", F.length(text).cast("long").alias("n_chars"))
 

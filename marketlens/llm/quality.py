@@ -79,6 +79,9 @@ def clean_lines(docs: DataFrame, key: str, text: str, max_lost: float = 0.3, kee
     ``lost_share``, ``base_failed`` and ``kept``. One row comes back per input
     row, repeated or not. A null or empty text has no words: it is rejected and
     its ``clean_text`` is empty. Words are separated by ASCII white space.
+
+    Write the result before filtering on it: a filter would be pushed below the
+    measures and repeat their work for every word.
     """
     measured = (
         docs.select(
