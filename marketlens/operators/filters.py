@@ -26,7 +26,7 @@ def values_predicate(c: Column, values: Sequence[str] | None) -> Column | None:
     """Exact, case-sensitive membership; None when the criterion is unset."""
     if not list_is_set(values):
         return None
-    return F.coalesce(c.isin(sorted(set(values))), F.lit(False))
+    return c.isin(sorted(set(values)))
 
 
 def range_predicate(c: Column, lo: float | None, hi: float | None) -> Column | None:

@@ -244,20 +244,16 @@ def location_insights(df: DataFrame, n: int = 15) -> DataFrame:
 def category_segment_crosstab(df: DataFrame, column: str, n: int) -> DataFrame:
     """Counts of the top ``n`` values of ``column`` by segment, zero-filled.
 
-    A pivot over the segments seen among the kept rows gives one column per
-    segment (null where a value has no listing there); unpivoting it back
-    yields the zero-filled (value, segment) grid without a cross join.
+    Every one of the top values gets a row for every segment seen among the
+    kept rows, also a value that has no listing with a segment at all.
     """
-    kept = keep_top_categories(df, column, n).where(F.col("cluster").isNotNull())
-    wide = kept.groupBy(column).pivot("cluster").agg(F.count(F.lit(1)))
-    segment_cols = [c for c in wide.columns if c != column]
-    if not segment_cols:
-        return kept.select(column, "cluster", F.lit(0).cast("bigint").alias("listing_count")).limit(0)
-    long = wide.unpivot([column], segment_cols, "cluster", "listing_count")
-    return long.select(
-        column,
-        F.col("cluster").cast("int").alias("cluster"),
-        F.coalesce("listing_count", F.lit(0)).cast("bigint").alias("listing_count"),
+    kept = keep_top_categories(df, column, n)
+    counts = kept.where(F.col("cluster").isNotNull()).groupBy(column, "cluster").agg(F.count(F.lit(1)).alias("n"))
+    seen = [r["cluster"] for r in counts.select("cluster").distinct().orderBy("cluster").collect()]
+    segments = F.array(*[F.lit(c) for c in seen]).cast("array<int>")
+    grid = kept.select(column).distinct().select(column, F.explode(segments).alias("cluster"))
+    return grid.join(counts, [column, "cluster"], "left").select(
+        column, "cluster", F.coalesce("n", F.lit(0)).cast("bigint").alias("listing_count")
     )
 
 

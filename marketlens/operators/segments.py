@@ -81,7 +81,9 @@ def fit_segments(df: DataFrame, k: int = 5, seed: int = 42, max_iter: int = 100)
     """Fit k segments on the rows with all three measures.
 
     Returns the model (centroids numbered by ascending centroid price, ties by
-    km) and a table of centroids with their sizes.
+    km) and a table of centroids with their sizes. The fit ends when no row
+    changes its segment; a ``RuntimeError`` says if ``max_iter`` passes are not
+    enough for that.
     """
     rows = df.where(F.col("price").isNotNull() & F.col("km_driven").isNotNull() & F.col("age").isNotNull())
     sc = {r["column"]: (float(r["center"]), float(r["scale"])) for r in standard_scaler(rows).collect()}
@@ -92,12 +94,15 @@ def fit_segments(df: DataFrame, k: int = 5, seed: int = 42, max_iter: int = 100)
     )
     cents = [(i, tuple(float(v) for v in c)) for i, c in enumerate(init.clusterCenters())]
     sizes: dict[int, int] = {}
+    previous = None
     for _ in range(max_iter):
         best = nearest_centroid([F.col(m) for m in MEASURES], cents)
+        before = best if previous is None else nearest_centroid([F.col(m) for m in MEASURES], previous)
+        moved = F.count_if(F.col("cluster") != F.col("before"))
         stats = (
-            points.select(best.getField("cluster").alias("cluster"), *MEASURES)
+            points.select(best.getField("cluster").alias("cluster"), before.getField("cluster").alias("before"), *MEASURES)
             .groupBy("cluster")
-            .agg(F.count(F.lit(1)).alias("n"), *[F.avg(m).alias(m) for m in MEASURES])
+            .agg(F.count(F.lit(1)).alias("n"), moved.alias("moved"), *[F.avg(m).alias(m) for m in MEASURES])
             .collect()
         )
         new = dict(cents)
@@ -105,10 +110,12 @@ def fit_segments(df: DataFrame, k: int = 5, seed: int = 42, max_iter: int = 100)
         for r in stats:
             new[r["cluster"]] = tuple(float(r[m]) for m in MEASURES)
             sizes[r["cluster"]] = int(r["n"])
-        updated = sorted(new.items())
-        if updated == cents:
+        settled = previous is not None and not any(r["moved"] for r in stats)
+        previous, cents = cents, sorted(new.items())
+        if settled:
             break
-        cents = updated
+    else:
+        raise RuntimeError(f"segments still change after {max_iter} passes")
     order = sorted(cents, key=lambda c: (c[1][0], c[1][1]))
     renum = {old: new_id for new_id, (old, _) in enumerate(order)}
     model = SegmentModel([(renum[c], v) for c, v in sorted(cents, key=lambda c: renum[c[0]])], sc)

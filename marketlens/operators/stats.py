@@ -145,7 +145,7 @@ def box_stats(df: DataFrame, value: str = "price", by: str = "cluster") -> DataF
     )
     vals = df.where(F.col(by).isNotNull() & F.col(value).isNotNull() & ~F.isnan(value)).select(by, value)
     whiskers = (
-        vals.join(fences.select(by, "_lo_fence", "_hi_fence"), by)
+        vals.join(F.broadcast(fences.select(by, "_lo_fence", "_hi_fence")), by)
         .groupBy(by)
         .agg(
             F.min(F.when(F.col(value) >= F.col("_lo_fence"), F.col(value))).alias("_lw"),
@@ -165,7 +165,7 @@ def box_outliers(df: DataFrame, value: str = "price", by: str = "cluster", id_co
     stats = box_stats(df, value, by).select(by, "lower_whisker", "upper_whisker")
     rows = df.where(F.col(by).isNotNull() & F.col(value).isNotNull() & ~F.isnan(value)).select(id_col, by, value)
     side = F.when(F.col(value) < F.col("lower_whisker"), "low").when(F.col(value) > F.col("upper_whisker"), "high")
-    return rows.join(stats, by).select(id_col, by, value, side.alias("side")).where(F.col("side").isNotNull())
+    return rows.join(F.broadcast(stats), by).select(id_col, by, value, side.alias("side")).where(F.col("side").isNotNull())
 
 
 def approx_quartiles(df: DataFrame, value: str = "price", by: str = "cluster", accuracy: int = 10000) -> DataFrame:

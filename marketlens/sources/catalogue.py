@@ -107,12 +107,14 @@ def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Fields may be quoted with double quotes (a quote inside is doubled) and
     may span lines.  A record that does not fit the schema fails the job
-    (``FAILFAST``) instead of being silently nulled.  CSV cannot tell an empty
+    (``FAILFAST``) instead of being silently nulled, and so does a header whose
+    names or their order differ from the schema.  CSV cannot tell an empty
     string from a missing value; both come back null.
     """
     df = (
         spark.read.schema(CATALOGUE_SCHEMA)
         .option("header", True)
+        .option("enforceSchema", False)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
