@@ -307,3 +307,20 @@ def price_summary(hits: DataFrame, key: str = "query_id") -> DataFrame:
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )
+
+
+def seller_activity(df: DataFrame) -> DataFrame:
+    """Listings, reposts and mean price per seller, to tell dealers from private sellers.
+
+    A repost has the content of another listing of the same seller: all columns
+    but the id and the posting time, nulls equal to each other. Equal contents
+    are counted first, so a dealer's listings are spread over many tasks.
+    """
+    content = [c for c in df.columns if c not in ("seller_id", "listing_id", "posted_at")]
+    contents = df.groupBy("seller_id", *content).agg(F.count(F.lit(1)).alias("_n"))
+    priced = F.when(F.col("price").isNotNull(), F.col("_n"))
+    return contents.groupBy("seller_id").agg(
+        F.sum("_n").alias("listings"),
+        (F.sum("_n") - F.count(F.lit(1))).alias("reposts"),
+        (F.sum(F.col("price") * F.col("_n")) / F.sum(priced)).alias("mean_price"),
+    )

@@ -594,3 +594,8 @@ def market_report(spark, data_dir, parallel_jobs: int = 4):
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
         rows = list(pool.map(write, REPORTS))
     return spark.createDataFrame(rows, "report string, path string, rows long")
+
+
+def seller_activity(spark, data_dir):
+    """Listings, reposts and mean price per seller."""
+    return rep.seller_activity(listings(spark, data_dir))

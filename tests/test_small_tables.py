@@ -110,3 +110,9 @@ def test_pages_facets_and_outliers(spark):
     values = [(i, 1, float(v)) for i, v in enumerate([1, 2, 3, 4, 5, 100, -90])] + [(50, None, 3.0), (51, 1, None)]
     table = spark.createDataFrame(values, "listing_id long, cluster int, price double")
     assert sorted(rows(stats.box_outliers(table))) == [(5, 1, 100.0, "high"), (6, 1, -90.0, "low")]
+
+
+def test_seller_activity(spark):
+    listed = [(1, 7, "a", 2.0), (2, 7, "a", 2.0), (3, 7, "a", None), (4, 7, "A", 5.0), (5, 8, "a", None), (6, 8, "a", None), (7, None, "a", 1.0)]
+    df = spark.createDataFrame(listed, "listing_id long, seller_id long, brand string, price double")
+    assert sorted(rows(reports.seller_activity(df)), key=str) == [(7, 4, 1, 3.0), (8, 2, 1, None), (None, 1, 0, 1.0)]
