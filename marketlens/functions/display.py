@@ -60,6 +60,11 @@ def age_text(age: Column) -> Column:
     return F.when(_not_nan(age), F.concat(age.cast("long").cast("string"), F.lit(AGE_UNIT)))
 
 
+def match_text(similarity: Column) -> Column:
+    """A similarity as percent with one decimal: '97.3% tương tự'."""
+    return F.concat(F.format_number(similarity * 100, 1), F.lit("% tương tự"))
+
+
 def integer_text(c: Column) -> Column:
     """A numeric value written as a plain integer string (no decimals)."""
     return c.cast("long").cast("string")

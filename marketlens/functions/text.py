@@ -33,6 +33,16 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, _LEADING_TRAILING_WS, "")
 
 
+def collapse_spaces(c: Column) -> Column:
+    """NFC, white-space runs made one space, trimmed (null stays null)."""
+    return strip_ws(F.regexp_replace(nfc(c), f"[{WHITESPACE_CLASS}]+", " "))
+
+
+def normalize_text(c: Column) -> Column:
+    """``collapse_spaces`` in lower case."""
+    return F.lower(collapse_spaces(c))
+
+
 def has_text(c: Column) -> Column:
     """True when the string is non-null and holds a non-white-space character."""
     return F.coalesce(c.rlike(_HAS_NON_WS), F.lit(False))

@@ -9,10 +9,13 @@ search never loses matches to an early cut.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.config import TEXT_WEIGHT
+from marketlens.functions.text import normalize_text
 from marketlens.operators.features import fit_vocabulary, term_counts_of, unit_weights
 from marketlens.operators.filters import ListingFilters, array_filter_predicate, bound_predicate
 from marketlens.operators.index import HybridIndex
@@ -313,3 +316,32 @@ def batch_search_tiled(index: HybridIndex, catalogue: DataFrame, queries: DataFr
         .where(F.col("r") <= top_k)
         .select("query_id", "listing_id", "search_score", F.col("r").cast("int").alias("rank"))
     )
+
+
+def fruitless_searches(index: HybridIndex, catalogue: DataFrame, queries: DataFrame) -> DataFrame:
+    """Search texts that found nothing at least once, with how often they were asked.
+
+    A search finds a listing that passes its filters and shares a term with its
+    text; a blank text only has filters.  Texts are compared in normal form.
+    Blank searches go through the same search with one term that every listing
+    has, once per different set of filters.
+    """
+    filters = ["brands", "vehicle_types", "locations", "price_min", "price_max", "km_max", "age_max"]
+    asked = queries.select("query_id", *filters, F.coalesce(normalize_text(F.col("text")), F.lit("")).alias("text"))
+    found = batch_search(index, catalogue, asked.where("text != ''"), 1).select("query_id")
+    sets = asked.where("text = ''").groupBy(*filters).agg(F.min("query_id").alias("query_id"))
+    common = "every"
+    vocabulary = index.spark.createDataFrame([(common, 1.0, 0)], "term string, idf double, term_id int")
+    everything = replace(index, vocabulary=vocabulary,
+                         postings=catalogue.select("listing_id", F.lit(common).alias("term"), F.lit(1.0).alias("weight")),
+                         items=catalogue.select("listing_id", F.lit(1.0).alias("norm")))
+    passed = batch_search(everything, catalogue, sets.withColumn("text", F.lit(common)), 1).select(F.col("query_id").alias("set_id"))
+    same = F.lit(True)
+    for name in filters:
+        same = same & F.col(f"b.{name}").eqNullSafe(F.col(f"s.{name}"))
+    passing_sets = sets.withColumnRenamed("query_id", "set_id").join(passed, "set_id")
+    blank = asked.where("text = ''").alias("b").join(passing_sets.alias("s"), same, "left_semi").select("query_id")
+    answered = found.union(blank).withColumn("found", F.lit(1))
+    return asked.join(answered, "query_id", "left").groupBy("text").agg(
+        F.count(F.lit(1)).alias("searches"), F.count_if(F.col("found").isNull()).alias("zero_searches"),
+    ).where("zero_searches > 0")

@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.config import UNLABELLED_SEGMENT
 from marketlens.functions import display
 from marketlens.operators import filters as flt
 from marketlens.operators import listings as lst
@@ -32,12 +33,13 @@ from marketlens.operators.labels import attach_segment_labels, keep_top_categori
 from marketlens.operators.search import (
     attach_listing_columns,
     batch_search,
+    fruitless_searches,
     hybrid_search,
     search_listings,
     tfidf_search,
     vectorize_queries,
 )
-from marketlens.operators import merge
+from marketlens.operators import cleaning, history, merge
 from marketlens.operators import recommend as rec
 from marketlens.operators import segments as seg
 from marketlens.session import output_path, write_and_reload
@@ -599,3 +601,48 @@ def market_report(spark, data_dir, parallel_jobs: int = 4):
 def seller_activity(spark, data_dir):
     """Listings, reposts and mean price per seller."""
     return rep.seller_activity(listings(spark, data_dir))
+
+
+# ---- over time ------------------------------------------------------------------------
+
+def view_popularity(spark, data_dir):
+    """Detail views per listing and day, with each day's ranking."""
+    return history.view_popularity(read_table(spark, data_dir, "detail_views"))
+
+
+def price_changes(spark, data_dir):
+    """Every listing's sequence of prices in the crawl feed."""
+    return history.price_changes(read_table(spark, data_dir, "listing_updates"))
+
+
+def market_history(spark, data_dir):
+    """Supply and prices per vehicle type at the end of every day of the crawl."""
+    return history.market_history(listings(spark, data_dir), read_table(spark, data_dir, "listing_updates"))
+
+
+def search_zero_results(spark, data_dir):
+    """Search texts that found nothing, to show what buyers miss."""
+    log = read_table(spark, data_dir, "search_log")
+    return fruitless_searches(catalogue_index(spark, data_dir), listings(spark, data_dir), log)
+
+
+def clean_catalogue(spark, data_dir):
+    """The catalogue with unified names, without impossible values and reposts."""
+    return cleaning.clean_catalogue(listings(spark, data_dir), output_path(spark, "catalogue", "clean"))
+
+
+def recommendation_cards(spark, data_dir, top_k: int = 5):
+    """Recommendations for every listing with the texts their cards show, stored as a table."""
+    named = attach_segment_labels(listings(spark, data_dir), labels(spark, data_dir), UNLABELLED_SEGMENT)
+    texts = named.select(
+        "listing_id",
+        display.title(F.col("brand"), F.col("model")).alias("title"),
+        "cluster_name",
+        display.format_price(F.col("price")).alias("price_text"),
+        display.format_km(F.col("km_driven")).alias("km_text"),
+        display.age_text(F.col("age")).alias("age_text"),
+    )
+    cards = recommend_all(spark, data_dir, top_k).join(texts, "listing_id").select(
+        "seed_id", "listing_id", "rank", "similarity_score", display.match_text(F.col("similarity_score")).alias("match_text"),
+        "title", "cluster_name", "price_text", "km_text", "age_text")
+    return write_and_reload(cards, output_path(spark, "recommendations", "cards"))

@@ -145,7 +145,7 @@ def write_catalogue_csv(df: DataFrame, path: str) -> None:
 
 
 def number_rows(df: DataFrame, order_by: list[str], id_col: str = "listing_id",
-                out_col: str = "row_id") -> DataFrame:
+                out_col: str = "row_id", keep: tuple[str, ...] = ()) -> DataFrame:
     """Dense zero-based row numbers in a total order, without a single-task window.
 
     The rows are range-partitioned and sorted by ``order_by`` (which must end
@@ -153,7 +153,8 @@ def number_rows(df: DataFrame, order_by: list[str], id_col: str = "listing_id",
     ``monotonically_increasing_id`` (partition index and offset inside the
     partition) and checkpointed, so the tags cannot change on recomputation.
     A table of per-partition counts, one row per partition, gives each
-    partition its starting number.
+    partition its starting number.  ``keep`` names columns of ``order_by`` to
+    return as well.
     """
     tagged = cut_lineage(
         df.select(id_col, *[c for c in order_by if c != id_col])
@@ -169,5 +170,6 @@ def number_rows(df: DataFrame, order_by: list[str], id_col: str = "listing_id",
     ).fillna(0, ["_start"])
     return tagged.join(F.broadcast(offsets), "_part").select(
         id_col,
+        *keep,
         (F.col("_start") + F.col("_tag").bitwiseAND(F.lit((1 << 33) - 1))).alias(out_col),
     )
