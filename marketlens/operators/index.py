@@ -82,7 +82,10 @@ def build_index(df: DataFrame, path: str, boost: int = 5, max_features: int = 50
     spark = df.sparkSession
     path = path.rstrip("/")
     counts_path = f"{path}/term_counts"
-    term_counts_of(df, search_document(df, boost), "listing_id").write.mode("overwrite").parquet(counts_path)
+    # A small file is one split; counting terms is worth spreading over all cores.
+    cores = spark.sparkContext.defaultParallelism
+    texts = df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, "listing_id")
+    term_counts_of(texts, search_document(texts, boost), "listing_id").write.mode("overwrite").parquet(counts_path)
     counts = spark.read.parquet(counts_path)
     n_docs = df.agg(F.count(F.lit(1)).cast("double")).scalar()
     vocab = fit_vocabulary(counts, n_docs, min_df, max_df, max_features)

@@ -1,6 +1,7 @@
 """Operators on hand-made tables with expected rows written out."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +117,16 @@ def test_seller_activity(spark):
     listed = [(1, 7, "a", 2.0), (2, 7, "a", 2.0), (3, 7, "a", None), (4, 7, "A", 5.0), (5, 8, "a", None), (6, 8, "a", None), (7, None, "a", 1.0)]
     df = spark.createDataFrame(listed, "listing_id long, seller_id long, brand string, price double")
     assert sorted(rows(reports.seller_activity(df)), key=str) == [(7, 4, 1, 3.0), (8, 2, 1, None), (None, 1, 0, 1.0)]
+
+
+def test_workbooks_in_a_folder_given_as_uri(spark):
+    df = tiny(spark).select("brand", "price", "has_warranty").repartition(2)
+    path = "file://" + output_path(spark, "test-xlsx").removeprefix("file:")
+    exports.export_xlsx(df, path, {"brand": "Hãng"}, max_rows=3)
+    assert sorted(rows(exports.read_export_xlsx(spark, path, df.schema, {"brand": "Hãng"}))) == sorted(rows(df))
+
+    bad = df.withColumn("price", F.when(F.col("price") < 500, F.col("price")).otherwise(F.raise_error(F.lit("lost"))))
+    other = path + "-failed"
+    with pytest.raises(Exception, match="lost"):
+        exports.export_xlsx(bad, other, {})
+    assert not [f for f in os.listdir(other.removeprefix("file://")) if not f.startswith("_")]
