@@ -39,7 +39,7 @@ from marketlens.operators.search import (
     tfidf_search,
     vectorize_queries,
 )
-from marketlens.operators import cleaning, history, merge
+from marketlens.operators import cleaning, history, merge, pricing
 from marketlens.operators import recommend as rec
 from marketlens.operators import segments as seg
 from marketlens.session import output_path, write_and_reload
@@ -646,3 +646,8 @@ def recommendation_cards(spark, data_dir, top_k: int = 5):
         "seed_id", "listing_id", "rank", "similarity_score", display.match_text(F.col("similarity_score")).alias("match_text"),
         "title", "cluster_name", "price_text", "km_text", "age_text")
     return write_and_reload(cards, output_path(spark, "recommendations", "cards"))
+
+
+def fair_prices(spark, data_dir):
+    """What each listing should cost, estimated from the other listings."""
+    return pricing.fair_prices(listings(spark, data_dir), output_path(spark, "prices"))
