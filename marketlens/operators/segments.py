@@ -10,6 +10,7 @@ the centroids in one projection: the nearest is the minimum of k
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -18,10 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.config import MEASURES
-from marketlens.operators.features import standard_scaler
+from marketlens.operators.cleaning import PLAUSIBLE
+from marketlens.operators.features import robust_scaler, standard_scaler
 from marketlens.session import cut_lineage
 
 CENTROID_SCHEMA = "cluster int, price double, km_driven double, age double"
+COMPARISON_SCHEMA = ("scaler string, k int, cluster int, price double, km_driven double, age double, "
+                     "size long, explained double")
+# A fit is finished when no centroid is farther than this from the mean of its rows (scaled units).
+SETTLED = 5e-4
 SCALER_SCHEMA = "feature string, center double, scale double"
 
 
@@ -127,6 +133,55 @@ def fit_segments(df: DataFrame, k: int = 5, seed: int = 42, max_iter: int = 100)
     return model, table
 
 
+def _settle(points: DataFrame, centroids: list[tuple[float, ...]], max_iter: int):
+    """Move centroids to the means of their rows until they stay; with per-segment figures.
+
+    A centroid that loses all its rows goes to the row that is worst served.
+    """
+    for _ in range(max_iter):
+        centroids = sorted(centroids)
+        best = nearest_centroid([F.col(m) for m in MEASURES], list(enumerate(centroids)))
+        parts = points.select(best.alias("best"), *MEASURES).select("best.*", *MEASURES).groupBy("cluster").agg(
+            F.count(F.lit(1)).alias("size"), F.sum("d2").alias("error"), F.max(F.struct("d2", *MEASURES)).alias("farthest"),
+            F.array(*[F.avg(m) for m in MEASURES]).alias("mean")).orderBy("cluster").collect()
+        if len(parts) == len(centroids) and all(math.dist(centroids[p.cluster], p["mean"]) <= SETTLED for p in parts):
+            return centroids, parts
+        lost = len(centroids) - len(parts)
+        worst = sorted((tuple(p.farthest) for p in parts), reverse=True)[:lost]
+        centroids = [tuple(p["mean"]) for p in parts] + [w[1:] for w in worst]
+    raise RuntimeError(f"segments still move after {max_iter} passes")
+
+
+def compare_segment_models(df: DataFrame, largest: int = 8, max_iter: int = 1000) -> DataFrame:
+    """Segment models with 2 to ``largest`` segments under both scalers, one row per centroid.
+
+    ``explained`` is the share of the squared distances to the overall mean that
+    the segments remove.  Each model starts from the one before it plus the row
+    farthest from its centroid in the loosest segment, so it never explains less.
+    Impossible measures are left out.  With fewer different rows than segments
+    the larger models are missing.
+    """
+    rows = df.select(*MEASURES)
+    for measure, bounds in PLAUSIBLE.items():
+        rows = rows.where(F.col(measure).between(*bounds))
+    out = []
+    for name, fit_scaler in (("standard", standard_scaler), ("robust", robust_scaler)):
+        if rows.isEmpty():
+            break
+        scaler = {r["column"]: (float(r["center"]), float(r["scale"])) for r in fit_scaler(rows).collect()}
+        points = cut_lineage(rows.select(*[c.alias(m) for c, m in zip(standardized(rows, scaler), MEASURES)]))
+        centroids, parts = _settle(points, [(0.0, 0.0, 0.0)], max_iter)
+        total = parts[0].error
+        for k in range(2, largest + 1):
+            loosest = max(parts, key=lambda p: p.error)
+            if loosest.error == 0:
+                break
+            centroids, parts = _settle(points, [*centroids, tuple(loosest.farthest)[1:]], max_iter)
+            explained = 1 - sum(p.error for p in parts) / total
+            out += [(name, k, p.cluster, *centroids[p.cluster], p["size"], explained) for p in parts]
+    return df.sparkSession.createDataFrame(out, COMPARISON_SCHEMA)
+
+
 def segment_statistics(assigned: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per assigned segment: size and mean measures (stored with a model)."""
     return (

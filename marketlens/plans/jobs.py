@@ -651,3 +651,8 @@ def recommendation_cards(spark, data_dir, top_k: int = 5):
 def fair_prices(spark, data_dir):
     """What each listing should cost, estimated from the other listings."""
     return pricing.fair_prices(listings(spark, data_dir), output_path(spark, "prices"))
+
+
+def compare_segment_models(spark, data_dir):
+    """Segment models of both scalers and several sizes, to choose the one to store."""
+    return seg.compare_segment_models(listings(spark, data_dir))
