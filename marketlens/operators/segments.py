@@ -143,7 +143,8 @@ def _settle(points: DataFrame, centroids: list[tuple[float, ...]], max_iter: int
         best = nearest_centroid([F.col(m) for m in MEASURES], list(enumerate(centroids)))
         parts = points.select(best.alias("best"), *MEASURES).select("best.*", *MEASURES).groupBy("cluster").agg(
             F.count(F.lit(1)).alias("size"), F.sum("d2").alias("error"), F.max(F.struct("d2", *MEASURES)).alias("farthest"),
-            F.array(*[F.avg(m) for m in MEASURES]).alias("mean")).orderBy("cluster").collect()
+            F.array(*[F.avg(m) for m in MEASURES]).alias("mean")).collect()
+        parts.sort(key=lambda p: p.cluster)
         if len(parts) == len(centroids) and all(math.dist(centroids[p.cluster], p["mean"]) <= SETTLED for p in parts):
             return centroids, parts
         lost = len(centroids) - len(parts)
