@@ -39,7 +39,7 @@ from marketlens.operators.search import (
     tfidf_search,
     vectorize_queries,
 )
-from marketlens.operators import cleaning, history, merge, pricing
+from marketlens.operators import alerts, cleaning, history, merge, pricing
 from marketlens.operators import recommend as rec
 from marketlens.operators import segments as seg
 from marketlens.session import output_path, write_and_reload
@@ -431,6 +431,13 @@ def recommend_all(spark, data_dir, top_k: int = 5):
     return write_and_reload(recs, output_path(spark, "recommendations", "all"))
 
 
+def approx_recommend_all(spark, data_dir, top_k: int = 5):
+    """Nearly the same as ``recommend_all``, for catalogues too large to compare all pairs."""
+    path = output_path(spark, "recommendations", "approximate")
+    recs = rec.recommend_approx(catalogue_index(spark, data_dir), f"{path}/work", top_k)
+    return write_and_reload(recs, f"{path}/result")
+
+
 def recommend_viewed(spark, data_dir, top_k: int = 5):
     """Recommendations for every listing buyers opened, stored as a table."""
     views = read_table(spark, data_dir, "detail_views").select("listing_id")
@@ -620,6 +627,14 @@ def market_history(spark, data_dir):
     return history.market_history(listings(spark, data_dir), read_table(spark, data_dir, "listing_updates"))
 
 
+def price_drop_alerts(spark, data_dir):
+    """The first lower price after each detail view, stored as a table to notify buyers from."""
+    path = output_path(spark, "alerts")
+    found = alerts.price_drop_alerts(read_table(spark, data_dir, "detail_views"), read_table(spark, data_dir, "listing_updates"),
+                                     listings(spark, data_dir), f"{path}/work")
+    return write_and_reload(found, f"{path}/result")
+
+
 def search_zero_results(spark, data_dir):
     """Search texts that found nothing, to show what buyers miss."""
     log = read_table(spark, data_dir, "search_log")
