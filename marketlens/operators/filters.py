@@ -92,10 +92,12 @@ class ListingFilters:
             preds.append(values_predicate(F.col("vehicle_type_display"), self.vehicle_types))
         if "engine_capacity_num" in cols:
             preds.append(values_predicate(integer_text(F.col("engine_capacity_num")), self.capacities))
-        for name, bounds in (("price", self.price), ("km_driven", self.km), ("age", self.age)):
-            if bounds is not None:
-                preds.append(range_predicate(F.col(name), *bounds))
-        return preds
+        return preds + self.ranges()
+
+    def ranges(self) -> list[Column | None]:
+        """The criteria on price, distance and age alone."""
+        measures = (("price", self.price), ("km_driven", self.km), ("age", self.age))
+        return [range_predicate(F.col(name), *bounds) for name, bounds in measures if bounds is not None]
 
     def apply(self, df: DataFrame) -> DataFrame:
         return apply_predicates(df, self.predicates(df))

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.config import UNLABELLED_SEGMENT
+from marketlens.config import MEASURES, UNLABELLED_SEGMENT
 from marketlens.functions import display
 from marketlens.operators import filters as flt
 from marketlens.operators import listings as lst
@@ -44,16 +44,24 @@ from marketlens.operators import recommend as rec
 from marketlens.operators import segments as seg
 from marketlens.session import output_path, write_and_reload
 from marketlens.sources import exports
-from marketlens.sources.catalogue import load_listings, number_rows, read_catalogue_csv, read_table
+from marketlens.sources.catalogue import load_listings, number_rows, read_catalogue_csv, read_table, validate_catalogue
 from marketlens.streaming import feeds
 
 DEMO_QUERY = "kaito lumen chính chủ"
 DEMO_FILTERS = flt.ListingFilters(vehicle_types=("Tay ga",), price=(10.0, 60.0))
 
 
-def listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validated catalogue (NaN measures as null)."""
-    return load_listings(spark, f"{data_dir.rstrip('/')}/listings.parquet")
+def listings(spark: SparkSession, data_dir: str, filters: flt.ListingFilters | None = None) -> DataFrame:
+    """The validated catalogue (NaN measures as null).
+
+    The ranges of ``filters`` are tested on the stored columns, before NaN becomes
+    null, so that they reach the Parquet scan.  The caller applies the rest.
+    """
+    path = f"{data_dir.rstrip('/')}/listings.parquet"
+    whole = load_listings(spark, path)
+    if filters is None:
+        return whole
+    return validate_catalogue(flt.apply_predicates(spark.read.parquet(path), filters.ranges()))
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,11 +127,13 @@ def filter_engine_capacity(spark, data_dir, values=("110", "125")):
 
 
 def filter_range(spark, data_dir, column: str = "price", lo: float | None = 10.0, hi: float | None = 50.0):
-    return flt.filter_range(listings(spark, data_dir), column, lo, hi).select("listing_id")
+    measure = {"km_driven": "km"}.get(column, column)
+    ranges = flt.ListingFilters(**{measure: (lo, hi)}) if column in MEASURES else None
+    return flt.filter_range(listings(spark, data_dir, ranges), column, lo, hi).select("listing_id")
 
 
 def filter_listings(spark, data_dir, filters: flt.ListingFilters = DEMO_FILTERS):
-    return flt.filter_listings(listings(spark, data_dir), filters).select("listing_id")
+    return flt.filter_listings(listings(spark, data_dir, filters), filters).select("listing_id")
 
 
 def filter_by_segment_label(spark, data_dir, brands=("Kaito", "Yoshida"),
@@ -154,7 +164,7 @@ def newest_listings(spark, data_dir, n: int = 9):
 
 
 def browse_listings(spark, data_dir, filters: flt.ListingFilters = DEMO_FILTERS, n: int = 50):
-    return lst.browse(listings(spark, data_dir), filters, n)
+    return lst.browse(listings(spark, data_dir, filters), filters, n)
 
 
 def paginate_results(spark, data_dir, page: int = 0, size: int = 9):
@@ -378,7 +388,7 @@ def hybrid_search_job(spark, data_dir, query: str = DEMO_QUERY, top_k: int = 10)
 
 def search_catalogue(spark, data_dir, query: str = DEMO_QUERY, filters: flt.ListingFilters = DEMO_FILTERS,
                      top_k: int = 50):
-    return search_listings(catalogue_index(spark, data_dir), listings(spark, data_dir), query, filters, top_k)
+    return search_listings(catalogue_index(spark, data_dir), listings(spark, data_dir, filters), query, filters, top_k)
 
 
 def batch_search_log(spark, data_dir, top_k: int = 10):
