@@ -28,11 +28,15 @@ def keep_clean_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id."""
-    kept = near_duplicates.near_duplicates(docs, "doc_id", "text").where("kept")
-    kept = write_and_reload(kept.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("n")), output_path(spark, "kept"))
-    one = docs.join(kept.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(kept["id"]), "left_semi").select(*COLUMNS)
-    # Only a table with repeated ids needs its texts sorted out by id.
-    return one.dropDuplicates(["doc_id", "text"]) if kept.where("n > 1").head(1) else one
+    key = "doc_id"
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").head(1):
+        # Ids that don't tell rows apart give way to row numbers in the same order.
+        key = "row"
+        ordered = docs.orderBy(F.asc_nulls_last("doc_id"), "text").withColumn(key, F.monotonically_increasing_id())
+        docs = write_and_reload(ordered, output_path(spark, "numbered"))
+    kept = near_duplicates.near_duplicates(docs, key, "text").where("kept").select(key)
+    kept = write_and_reload(kept, output_path(spark, "kept"))
+    return docs.join(kept.hint("shuffle_hash"), key, "left_semi").select(*COLUMNS)
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -167,6 +167,8 @@ def near_duplicates(docs: DataFrame, key: str, text: str, shingle_words: int = 5
         return packs.make_packs(parts(), _BLOCK)
 
     chosen = rows.join(wanted.hint("shuffle_hash"), "k", "left_semi")
+    # No join finds a null key, and all rows without one would meet in one task.
+    chosen = chosen.union(rows.where("k is null"))
     parts = packs.partitions(spark)
     sets = write_and_reload(chosen.mapInArrow(collect, packs.PACK), output_path(spark, "shingle-sets"))
     sets = sets.repartition(parts, "pack")

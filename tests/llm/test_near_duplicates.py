@@ -60,6 +60,13 @@ def test_empty_and_repeated_rows(spark):
     assert near_duplicates(df.limit(0), "doc_id", "text").count() == 0
 
 
+def test_near_copies_without_a_key_are_linked(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    df = spark.createDataFrame([(5, text), (None, text + " end")], "doc_id long, text string")
+    got = near_duplicates(df, "doc_id", "text").collect()
+    assert {(r.doc_id, r.component_id, r.kept) for r in got} == {(5, 5, True), (None, 5, False)}
+
+
 def test_sketches_estimate_similarity():
     random.seed(8)
     pool = np.array([random.getrandbits(64) for _ in range(300)], dtype=np.uint64)

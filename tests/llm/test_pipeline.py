@@ -46,3 +46,12 @@ def test_run_on_an_empty_table(spark, folder, tmp_path):
     spark.read.parquet(f"{folder}/documents.parquet").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     spark.read.parquet(f"{folder}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, os.fspath(tmp_path)).count() == 0
+
+
+def test_one_copy_is_kept_whatever_the_ids(spark):
+    words = [[f"{name}{i}" for i in range(60)] for name in "abc"]
+    a, b, c = (" ".join(w) for w in words)
+    rows = [(None, a), (None, a + " end"), (None, b), (1, b + " end"), (2, c), (2, b), (2, c + " end")]
+    docs = spark.createDataFrame([(k, t, "en", "made up", len(t)) for k, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_copy(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in kept) == [(0, "a"), (1, "b"), (2, "c")]
