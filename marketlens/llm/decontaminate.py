@@ -89,12 +89,16 @@ class EditSearch:
 def _pattern_groups(items: DataFrame, key: str, text: str, group_bytes: int) -> Iterator[Broadcast]:
     """Ids and folded texts of the items, in broadcasts of about ``group_bytes``."""
     wanted = items.select(items[key].cast("long").alias("i"), items[text].alias("t"))
-    wanted = wanted.where("i is not null and trim(t) <> ''")
+    wanted = wanted.where("trim(t) <> ''")
+    # Texts that differ in layout only share a group, so that repeats meet.
+    plain = F.lower(F.regexp_replace("t", r"(?U)\s+", ""))
     groups = 1 + (wanted.agg(F.sum(F.octet_length("t"))).first()[0] or 0) // group_bytes
     for group in range(groups):
-        members = wanted.where(F.pmod(F.xxhash64("i", "t"), F.lit(groups)) == group).distinct().collect()
+        members = wanted.where(F.pmod(F.xxhash64(plain), F.lit(groups)) == group).distinct().collect()
         # Several texts may share an id, so patterns are numbered afresh.
         patterns = {n: folded(r["t"]) for n, r in enumerate(members) if folded(r["t"])}
+        named = {p for n, p in patterns.items() if members[n]["i"] is not None}
+        patterns = {n: p for n, p in patterns.items() if members[n]["i"] is not None or p not in named}
         if patterns:
             yield items.sparkSession.sparkContext.broadcast(([r["i"] for r in members], patterns))
 
@@ -118,9 +122,9 @@ def find_leaks(
     the documents per group, so no broadcast grows with the test sets.
 
     Returns ``key``, ``item_key`` and ``edits``, one row per document row and
-    item. Null, empty and blank documents or items match nothing, repeated
-    items count once, and items without an id are ignored. Other columns are
-    ignored.
+    item. Null, empty and blank documents or items match nothing, and repeated
+    items count once. An item without an id is returned with a null one, unless
+    it repeats the text of an item that has an id. Other columns are ignored.
     """
     rows = docs.select(docs[key].alias("k"), docs[text].cast("string").alias("t"))
     kind = rows.schema["k"].dataType.simpleString()
@@ -131,12 +135,14 @@ def find_leaks(
             names, patterns = search.value
             matcher = EditSearch(patterns, error_rate)
             for batch in batches:
-                hits: list[tuple[int, int, int]] = []
+                hits: list[tuple[int, int | None, int]] = []
                 for row, value in enumerate(batch.column(1)):
-                    best: dict[int, int] = {}
+                    best: dict[tuple[int | None, str | None], int] = {}
                     for n, edits in matcher.search(folded(value.as_py())).items():
-                        best[names[n]] = min(edits, best.get(names[n], edits))
-                    hits += [(row, i, edits) for i, edits in best.items()]
+                        # Without an id, the text tells items apart.
+                        item = (names[n], patterns[n] if names[n] is None else None)
+                        best[item] = min(edits, best.get(item, edits))
+                    hits += [(row, i, edits) for (i, _), edits in best.items()]
                 if hits:
                     at, ids, edits = zip(*hits)
                     yield pa.RecordBatch.from_arrays(
