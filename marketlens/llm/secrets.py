@@ -130,7 +130,11 @@ def scan_history(versions: DataFrame, text: str, ledger: str, rules: tuple[Rule,
         "append"
     ).parquet(ledger)
     # A content scanned by two runs at once has equal findings twice, hence the set.
-    current = F.filter("spans", lambda s: F.array_contains(F.lit([r.kind for r in rules]), s["kind"]))
+    # A ledger row names the rule versions that made its spans, one for each kind.
+    def is_current(span: Column) -> Column:
+        return F.exists(ids, lambda i: F.array_contains("rules", i) & i.startswith(F.concat(span["kind"], F.lit("@"))))
+
+    current = F.filter("spans", is_current)
     found = (
         _ledger(spark, ledger)
         .where(F.size("spans") > 0)
