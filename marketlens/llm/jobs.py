@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, chat, decontaminate, language, licenses, near_duplicates, passages, quality, secrets, sharding
+from marketlens.llm import bpe, chat, decontaminate, language, licenses, near_duplicates, passages, quality, secrets, sharding, spelling
 from marketlens.session import output_path
 
 
@@ -126,3 +126,8 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with nearly the same three-word shingles."""
     docs = _table(spark, data_dir, "documents")
     return near_duplicates.near_duplicates(docs, "doc_id", "text", shingle_words=3, percent=85)
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Frequent words of the documents with the words they may be misspellings of."""
+    return spelling.group_variants(docs, "text")
