@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, chat, decontaminate, language, licenses, near_duplicates, passages, quality, secrets, sharding, spelling
+from marketlens.llm import bpe, chat, decontaminate, hard_negatives, language, licenses, near_duplicates, passages, quality, secrets, sharding, spelling
 from marketlens.session import output_path
 
 
@@ -131,3 +131,8 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def spelling_variants(docs: DataFrame) -> DataFrame:
     """Frequent words of the documents with the words they may be misspellings of."""
     return spelling.group_variants(docs, "text")
+
+
+def label_negatives(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth vector, rows of other labels that score nearly as high as its own kind."""
+    return hard_negatives.mine_hard_negatives(embeddings, "vec_id", "embedding", "label", F.col("vec_id") % 100 == 0)
