@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, chat, decontaminate, hard_negatives, language, licenses, near_duplicates, passages, quality, secrets, sharding, spelling
+from marketlens.llm import bpe, chat, decontaminate, hard_negatives, language, licenses, main_text, near_duplicates, passages, quality, secrets, sharding, spelling
 from marketlens.session import output_path
 
 
@@ -136,3 +136,9 @@ def spelling_variants(docs: DataFrame) -> DataFrame:
 def label_negatives(embeddings: DataFrame) -> DataFrame:
     """For every hundredth vector, rows of other labels that score nearly as high as its own kind."""
     return hard_negatives.mine_hard_negatives(embeddings, "vec_id", "embedding", "label", F.col("vec_id") % 100 == 0)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page, without the rest of the page."""
+    found = main_text.extract_main_text(_table(spark, data_dir, "pages"), "html", keep=("page_id", "url"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
