@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,14 +13,35 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
+# Code points assigned after Unicode 16. Tokenizers that know only that version
+# take them for signs, while the ``regex`` package takes many for letters or digits.
+UNKNOWN = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D"
+    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    r"\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479\U0003D000-\U0003FC3F"
+)
+LETTER, DIGIT = (rf"[\p{{{kind}}}--[{UNKNOWN}]]" for kind in "LN")
 # The split of byte-level BPE vocabularies: contractions, letters, digits, other signs, white space.
 WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+    rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{LETTER}+| ?{DIGIT}+| ?[^\p{{White_Space}}{LETTER}{DIGIT}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+# The same split for code points below U+0250, with the faster standard package.
+_LATIN = r"A-Za-z\xAA\xB5\xBA\xC0-\xD6\xD8-\xF6\xF8-\u024F"
+_NUMBER = r"0-9\xB2\xB3\xB9\xBC-\xBE"
+_BLANK = r"\t-\r \x85\xA0"
+LATIN_WORDS = re.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LATIN}]+| ?[{_NUMBER}]+| ?[^{_BLANK}{_LATIN}{_NUMBER}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+"
+)
 # A blank before a sign that is not white space always starts a new word.
 _UNITS = re.compile(r" (?=\S)")
 _CACHED = 400_000
+_STATES = 1_000_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -38,6 +60,11 @@ class TokenAutomaton:
     read, ``uv`` can be read too, leading where ``v`` led. So every token has
     one target state, and a state is its parent's arcs at the time of the copy
     less one. Storing just that keeps the automaton linear in the merges.
+
+    Texts are read byte by byte. A reading state holds the tokens that are
+    under way, each with the token state before it, and the last token so far.
+    Its transitions are worked out from the automaton when they are first
+    needed and kept in a table, so a known stretch costs one look-up a byte.
     """
 
     def __init__(self, spec: str):
@@ -67,11 +94,22 @@ class TokenAutomaton:
             self.removed.append(v)
             self.copied.append(time)
             self.target[u] = len(self.parent) - 1
-        self.ids = {self.labels[t]: t for t in range(size) if self.target[t] >= 0}
+        accepted = [t for t in range(size) if self.target[t] >= 0]
         for content, i in self.special.items():
             self.labels[i] = content.encode()
-        self.longest = max(map(len, self.ids))
+        self.sizes = [len(label) for label in self.labels]
+        # A tree of the labels' bytes: (node, next byte) leads to a node, which may end a token.
+        self._child: dict[int, int] = {}
+        self._ends = [-1]
+        for token in accepted:
+            node = 0
+            for byte in self.labels[token]:
+                node = self._child.setdefault(node << 8 | byte, len(self._ends))
+                if node == len(self._ends):
+                    self._ends.append(-1)
+            self._ends[node] = token
         self._arcs: dict[tuple[int, int], bool] = {}
+        self._forget()
 
     def has_arc(self, state: int, token: int) -> bool:
         """Whether ``token`` may follow in ``state``."""
@@ -84,38 +122,55 @@ class TokenAutomaton:
                 state = self.parent[state]
         return True
 
+    def _forget(self) -> None:
+        """Start an empty table of transitions: one reading state, with nothing read."""
+        self._next: dict[int, int] = {}
+        self._states: dict[tuple, int] = {}
+        self._reading: list[tuple] = [((0, 0),)]
+        self._last = [-1]
+
+    def _step(self, reading: int, byte: int) -> int:
+        """Work out where ``byte`` leads, and enter it into the table."""
+        arcs, last, open_tokens = self._arcs, -1, []
+        for state, node in self._reading[reading]:
+            node = self._child.get(node << 8 | byte)
+            if node is None:
+                continue
+            open_tokens.append((state, node))
+            token = self._ends[node]
+            if token >= 0 and last < 0:
+                arc = arcs.get((state, token))
+                if arc is None:
+                    arc = arcs[state, token] = self.has_arc(state, token)
+                if arc:
+                    last = token
+        # Exactly one accepted sequence spells any bytes, so one token has ended here.
+        open_tokens.append((self.target[last], 0))
+        key = (last, *open_tokens)
+        to = self._states.get(key)
+        if to is None:
+            to = self._states[key] = len(self._reading)
+            self._reading.append(key[1:])
+            self._last.append(last)
+        self._next[reading << 8 | byte] = to
+        return to
+
     def encode_word(self, word: bytes) -> list[int]:
         """The one accepted token sequence that spells ``word``."""
-        whole = self.ids.get(word)
-        if whole is not None:
-            return [whole]
-        ids, arcs, end = self.ids, self._arcs, len(word)
-        path: list[int] = []
-        starts, state, at = [0], 0, 0
-        length, dead = min(self.longest, end), set()
-        while at < end:
-            while length:
-                token = ids.get(word[at : at + length])
-                if token is not None and (at + length, token) not in dead:
-                    arc = arcs.get((state, token))
-                    if arc is None:
-                        arc = arcs[state, token] = self.has_arc(state, token)
-                    if arc:
-                        break
-                length -= 1
-            if length:
-                path.append(token)
-                at += length
-                starts.append(at)
-                state = self.target[token]
-                length = min(self.longest, end - at)
-            else:  # no way on from here: take a shorter last token
-                token = path.pop()
-                dead.add((at, token))
-                starts.pop()
-                length, at = at - starts[-1] - 1, starts[-1]
-                state = self.target[path[-1]] if path else 0
-        return path
+        if len(self._reading) > _STATES:
+            self._forget()
+            self._arcs.clear()
+        table, last, reading, path = self._next, self._last, 0, []
+        for byte in word:
+            to = table.get(reading << 8 | byte)
+            reading = self._step(reading, byte) if to is None else to
+            path.append(last[reading])
+        tokens, at = [], len(word)
+        while at:
+            tokens.append(path[at - 1])
+            at -= self.sizes[tokens[-1]]
+        tokens.reverse()
+        return tokens
 
 
 class Encoder:
@@ -129,14 +184,22 @@ class Encoder:
         self.special = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
 
     def _unit(self, unit: str) -> bytes:
-        found = [i for w in WORDS.findall(unit) for i in self.automaton.encode_word(w.encode())]
-        packed = np.array(found, dtype=np.int32).tobytes()
+        words = (LATIN_WORDS if unit.isascii() or max(unit) < "\u0250" else WORDS).findall(unit)
+        packed = b"".join([self.units.get(w) or self._word(w) for w in words])
+        if len(words) > 1:
+            self._keep(unit, packed)
+        return packed
+
+    def _word(self, word: str) -> bytes:
+        packed = array("i", self.automaton.encode_word(word.encode())).tobytes()
+        self._keep(word, packed)
+        return packed
+
+    def _keep(self, text: str, packed: bytes) -> None:
         if len(self.units) >= _CACHED:
             self.units.clear()
-            self.automaton._arcs.clear()
-        if len(unit) < 64:
-            self.units[unit] = packed
-        return packed
+        if len(text) < 64:
+            self.units[text] = packed
 
     def _plain(self, text: str) -> bytes:
         first, *rest = _UNITS.split(text)

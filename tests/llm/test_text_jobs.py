@@ -30,6 +30,22 @@ def test_tokens_equal_the_tokenizers_library(spec):
     assert encoder.decode(ids).to_pylist() == texts
 
 
+def test_tokens_of_random_text(spec):
+    """Made-up strings over all of Unicode, and over the code points of Latin text."""
+    from tokenizers import Tokenizer
+
+    rng, known = random.Random(8), Tokenizer.from_str(spec)
+    known.no_padding()
+    known.no_truncation()
+    encoder = bpe.Encoder(bpe.TokenAutomaton(spec))
+    every = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(map(chr, every[at : at + 400])) for at in range(0, len(every), 400)]
+    pools = [every, range(0x250), range(128), [32, 32, 160, 10, 39, 97, 101, 115, 116, 233, 49, 46, 0x558]]
+    texts += ["".join(chr(c) for c in rng.choices(pools[k % 4], k=30)) for k in range(6000)]
+    got = encoder.encode(pa.array(texts)).to_pylist()
+    assert got == [e.ids for e in known.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_tokenize_odd_rows(spark, spec):
     docs = spark.createDataFrame([(1, None, 5), (1, "", 5), (None, "Hello there", 5)], "id long, text string, ids int")
     got = sorted(bpe.tokenize(docs, "id", "text", spec).collect(), key=lambda r: len(r.ids))
