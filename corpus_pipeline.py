@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import bpe, decontaminate, jobs, near_duplicates, quality, secrets
+from marketlens.llm.membership import KeyFilter
 from marketlens.session import output_path, write_and_reload
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -34,9 +35,11 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
         key = "row"
         ordered = docs.orderBy(F.asc_nulls_last("doc_id"), "text").withColumn(key, F.monotonically_increasing_id())
         docs = write_and_reload(ordered, output_path(spark, "numbered"))
-    kept = near_duplicates.near_duplicates(docs, key, "text").where("kept").select(key)
-    kept = write_and_reload(kept, output_path(spark, "kept"))
-    return docs.join(kept.hint("shuffle_hash"), key, "left_semi").select(*COLUMNS)
+    judged = write_and_reload(near_duplicates.near_duplicates(docs, key, "text").select(key, "kept"), output_path(spark, "judged"))
+    # Only texts whose key may belong to a copy are exchanged to look it up.
+    suspect = KeyFilter(judged.where("not kept").select(key)).may_hold(F.col(key))
+    copies = docs.where(suspect).join(judged.where("kept").select(key).hint("shuffle_hash"), key, "left_semi")
+    return docs.where(~suspect).unionByName(copies).select(*COLUMNS)
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.llm import packs
 from marketlens.llm.arrays import blocks, mix, shingle_hashes, text_bytes, word_hashes
 from marketlens.llm.components import connected_components
+from marketlens.llm.membership import KeyFilter
 from marketlens.session import output_path, write_and_reload
 
 BANDS, BAND_ROWS = 25, 5
@@ -155,7 +156,7 @@ def near_duplicates(docs: DataFrame, key: str, text: str, shingle_words: int = 5
     smallest = full.groupBy("c").agg(F.min("k").alias("k"))
     candidates = _band_groups(classes).where("c <> first")
     candidates = candidates.select("c").union(candidates.select("first")).distinct()
-    wanted = smallest.join(candidates, "c").select("k").distinct()
+    wanted = write_and_reload(smallest.join(candidates, "c").select("k").distinct(), output_path(spark, "candidates"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts():
@@ -166,7 +167,8 @@ def near_duplicates(docs: DataFrame, key: str, text: str, shingle_words: int = 5
 
         return packs.make_packs(parts(), _BLOCK)
 
-    chosen = rows.join(wanted.hint("shuffle_hash"), "k", "left_semi")
+    # Most texts have no candidate's key and stay out of the exchange.
+    chosen = rows.where(KeyFilter(wanted).may_hold(F.col("k"))).join(wanted.hint("shuffle_hash"), "k", "left_semi")
     # No join finds a null key, and all rows without one would meet in one task.
     chosen = chosen.union(rows.where("k is null"))
     parts = packs.partitions(spark)
