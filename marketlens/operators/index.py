@@ -23,29 +23,64 @@ from marketlens.operators.features import (
     scaled_columns,
     search_document,
     term_counts_of,
-    unit_weights,
 )
 from marketlens.operators.labels import resolve_columns
+from marketlens.session import write_and_reload
 
-INDEX_TABLES = ("vocabulary", "postings", "items", "scaler", "flags", "settings")
+# Listings per block of the text vectors.
+BLOCK_BITS = 10
 
 
 @dataclass
 class HybridIndex:
     vocabulary: DataFrame  # term, doc_freq, corpus_freq, idf, term_id
-    postings: DataFrame  # listing_id, term, weight (unit length per listing)
+    postings: DataFrame  # listing_id, term, weight (unit length per listing), stored in term order
     items: DataFrame  # listing_id, vehicle_type, dense, text_norm, norm
     scaler: DataFrame  # column, center, scale
     flags: DataFrame  # column, weight, position
     settings: dict
     path: str | None = None
+    vectors: DataFrame | None = None  # listing_id, norm, term_ids, weights, block (listings with terms only)
+    maxima: DataFrame | None = None  # block, term_id, share: highest weight / norm of the term in the block
 
     @property
     def spark(self) -> SparkSession:
         return self.items.sparkSession
 
 
-def item_vectors(df: DataFrame, postings: DataFrame, scaler: DataFrame,
+def text_vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(listing_id, term_ids, weights): unit sublinear TF-IDF vectors as arrays in term order."""
+    raw = (F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf")
+    known = counts.join(F.broadcast(vocabulary.select("term", "term_id", "idf")), "term")
+    grouped = known.select("listing_id", "term_id", raw.alias("raw")).groupBy("listing_id").agg(
+        F.sort_array(F.collect_list(F.struct("term_id", "raw"))).alias("t"),
+        F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("length"),
+    )
+    return grouped.select("listing_id", F.col("t.term_id").alias("term_ids"),
+                          F.transform("t", lambda x: x["raw"] / F.col("length")).alias("weights"))
+
+
+def in_blocks(vectors: DataFrame) -> DataFrame:
+    """Add ``block``: neighbours by their three heaviest terms share a number.
+
+    Such listings are alike, so the highest weight of a term in a block says
+    much about each of them.
+    """
+    heaviest = F.sort_array(F.zip_with("weights", "term_ids", lambda w, t: F.struct((-w).alias("w"), t.alias("t"))))
+    ordered = vectors.withColumn("lead", F.slice(heaviest, 1, 3)["t"])
+    ordered = ordered.repartitionByRange("lead", "listing_id").sortWithinPartitions("lead", "listing_id")
+    return ordered.withColumn("block", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)).drop("lead")
+
+
+def block_maxima(vectors: DataFrame) -> DataFrame:
+    """(block, term_id, share): the most that a query's weight for the term can earn in the block."""
+    each = vectors.where("norm > 0").select(
+        "block", "norm", F.explode(F.arrays_zip("term_ids", "weights")).alias("t"))
+    return each.groupBy("block", F.col("t.term_ids").alias("term_id")).agg(
+        F.max(F.col("t.weights") / F.col("norm")).alias("share"))
+
+
+def item_vectors(df: DataFrame, vectors: DataFrame, scaler: DataFrame,
                  flags: list[tuple[str, float]], text_weight: float = TEXT_WEIGHT,
                  numeric_weight: float = NUMERIC_WEIGHT, flag_weight: float = FLAG_WEIGHT) -> DataFrame:
     """Per listing: weighted dense block [w_num * Z, w_flag * B], text norm and full norm."""
@@ -61,7 +96,8 @@ def item_vectors(df: DataFrame, postings: DataFrame, scaler: DataFrame,
         (F.col(vtype).cast("string") if vtype else F.lit(None).cast("string")).alias("vehicle_type"),
         dense.alias("dense"),
     )
-    text_norm = postings.groupBy("listing_id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("text_norm"))
+    length = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, w: total + w * w))
+    text_norm = vectors.select("listing_id", length.alias("text_norm"))
     sq = F.aggregate("dense", F.lit(0.0), lambda acc, x: acc + x * x)
     return (
         base.join(text_norm, "listing_id", "left")
@@ -79,39 +115,89 @@ def build_index(df: DataFrame, path: str, boost: int = 5, max_features: int = 50
                 max_df: float = 0.9, text_weight: float = TEXT_WEIGHT, numeric_weight: float = NUMERIC_WEIGHT,
                 flag_weight: float = FLAG_WEIGHT) -> HybridIndex:
     """Fit and store the hybrid index of catalogue ``df`` below ``path``."""
-    spark = df.sparkSession
     path = path.rstrip("/")
-    counts_path = f"{path}/term_counts"
+    settings = {
+        "boost": boost, "max_features": max_features, "min_df": min_df, "max_df": max_df,
+        "text_weight": text_weight, "numeric_weight": numeric_weight, "flag_weight": flag_weight,
+        "segments": [f"{path}/term_counts"],
+    }
+    _count_terms(df, boost).write.mode("overwrite").parquet(settings["segments"][0])
+    return _write_index(df, path, settings)
+
+
+def _count_terms(df: DataFrame, boost: int) -> DataFrame:
     # A small file is one split; counting terms is worth spreading over all cores.
-    cores = spark.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
     texts = df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, "listing_id")
-    term_counts_of(texts, search_document(texts, boost), "listing_id").write.mode("overwrite").parquet(counts_path)
-    counts = spark.read.parquet(counts_path)
+    return term_counts_of(texts, search_document(texts, boost), "listing_id")
+
+
+def current_counts(spark: SparkSession, segments: list[str]) -> DataFrame:
+    """Term counts of the listings as the last segment that names them has them.
+
+    The first segment is a whole catalogue. Later ones come with a ``_changed``
+    table of the listings whose earlier counts they replace or remove.
+    """
+    counts = spark.read.parquet(segments[0])
+    for segment in segments[1:]:
+        changed = spark.read.parquet(f"{segment}_changed")
+        counts = counts.join(changed, "listing_id", "left_anti").unionByName(spark.read.parquet(segment))
+    return counts
+
+
+def _write_index(df: DataFrame, path: str, settings: dict) -> HybridIndex:
+    """Write all tables that follow from the term counts and the catalogue ``df``."""
+    spark = df.sparkSession
+    counts = current_counts(spark, settings["segments"])
     n_docs = df.agg(F.count(F.lit(1)).cast("double")).scalar()
-    vocab = fit_vocabulary(counts, n_docs, min_df, max_df, max_features)
+    vocab = fit_vocabulary(counts, n_docs, settings["min_df"], settings["max_df"], settings["max_features"])
     # At most max_features rows, so numbering them in one partition is cheap.
     vocab = vocab.select("*", (F.row_number().over(Window.orderBy("term")) - 1).cast("int").alias("term_id"))
-    vocab.write.mode("overwrite").parquet(f"{path}/vocabulary")
-    vocab = spark.read.parquet(f"{path}/vocabulary")
-    unit_weights(counts, vocab, "listing_id").write.mode("overwrite").parquet(f"{path}/postings")
-    postings = spark.read.parquet(f"{path}/postings")
-    robust_scaler(df).write.mode("overwrite").parquet(f"{path}/scaler")
-    scaler = spark.read.parquet(f"{path}/scaler")
+    vocab = write_and_reload(vocab, f"{path}/vocabulary")
+    texts = write_and_reload(text_vectors(counts, vocab), f"{path}/text_vectors")
+    scaler = write_and_reload(robust_scaler(df), f"{path}/scaler")
     flags = detect_flag_columns(df)
     flag_rows = [(c, float(w), i) for i, (c, w) in enumerate(flags)]
     spark.createDataFrame(flag_rows, "column string, weight double, position int").write.mode("overwrite").parquet(
         f"{path}/flags")
-    item_vectors(df, postings, scaler, flags, text_weight, numeric_weight, flag_weight).write.mode(
-        "overwrite").parquet(f"{path}/items")
-    settings = {
-        "boost": boost, "max_features": max_features, "min_df": min_df, "max_df": max_df,
-        "text_weight": text_weight, "numeric_weight": numeric_weight, "flag_weight": flag_weight,
-    }
+    weights = [settings[name] for name in ("text_weight", "numeric_weight", "flag_weight")]
+    items = write_and_reload(item_vectors(df, texts, scaler, flags, *weights), f"{path}/items")
+    vectors = write_and_reload(in_blocks(texts.join(items.select("listing_id", "norm"), "listing_id")), f"{path}/vectors")
+    block_maxima(vectors).write.mode("overwrite").parquet(f"{path}/maxima")
+    each = vectors.select("listing_id", F.explode(F.arrays_zip("term_ids", "weights")).alias("t"))
+    postings = each.select("listing_id", F.col("t.term_ids").alias("term_id"), F.col("t.weights").alias("weight"))
+    postings = postings.join(F.broadcast(vocab.select("term", "term_id")), "term_id").select("listing_id", "term", "weight")
+    # In term order, so a search for a few terms skips the rest of the table.
+    postings.repartitionByRange("term", "listing_id").sortWithinPartitions("term", "listing_id").write.mode(
+        "overwrite").parquet(f"{path}/postings")
     spark.createDataFrame([(k, json.dumps(v)) for k, v in settings.items()], "key string, value string").write.mode(
         "overwrite").parquet(f"{path}/settings")
     return load_index(spark, path)
 
 
+def update_index(index: HybridIndex, catalogue: DataFrame, changed: DataFrame, path: str,
+                 most_segments: int = 8) -> HybridIndex:
+    """Bring a stored index up to date with ``catalogue`` and store it below ``path``.
+
+    ``changed`` has the ``listing_id`` of every listing that was added, changed
+    or removed since ``index`` was written. Only their texts are read again:
+    their term counts become a new segment, and document frequencies, weights
+    and vectors follow from the counts of all segments, so the result equals a
+    full rebuild. Beyond ``most_segments`` the segments are merged into one.
+    The old index stays as it is, for searches that still use it.
+    """
+    path, spark = path.rstrip("/"), index.spark
+    segment = f"{path}/term_counts"
+    changed = write_and_reload(changed.select("listing_id").distinct(), f"{segment}_changed")
+    texts = catalogue.join(changed, "listing_id", "left_semi")
+    _count_terms(texts, index.settings["boost"]).write.mode("overwrite").parquet(segment)
+    segments = [*index.settings["segments"], segment]
+    if len(segments) > most_segments:
+        current_counts(spark, segments).write.mode("overwrite").parquet(f"{path}/merged_counts")
+        segments = [f"{path}/merged_counts"]
+    return _write_index(catalogue, path, index.settings | {"segments": segments})
+
+
 def load_index(spark: SparkSession, path: str) -> HybridIndex:
     """Reopen an index stored by ``build_index``."""
     path = path.rstrip("/")
@@ -124,5 +210,7 @@ def load_index(spark: SparkSession, path: str) -> HybridIndex:
         flags=spark.read.parquet(f"{path}/flags"),
         settings=settings,
         path=path,
+        vectors=spark.read.parquet(f"{path}/vectors"),
+        maxima=spark.read.parquet(f"{path}/maxima"),
     )
 

@@ -18,8 +18,9 @@ from marketlens.config import TEXT_WEIGHT
 from marketlens.functions.text import normalize_text
 from marketlens.operators.features import fit_vocabulary, term_counts_of, unit_weights
 from marketlens.operators.filters import ListingFilters, array_filter_predicate, bound_predicate
-from marketlens.operators.index import HybridIndex
+from marketlens.operators.index import BLOCK_BITS, HybridIndex, block_maxima
 from marketlens.operators.listings import browse
+from marketlens.session import output_path, write_and_reload
 
 # Scores are ranked after rounding to this many decimals, so values equal up
 # to floating-point noise tie and fall back to the id order.
@@ -42,21 +43,31 @@ def vectorize_queries(index: HybridIndex, queries: DataFrame, key: str = "query_
 
 def _single_query(index: HybridIndex, query: str) -> DataFrame:
     q = index.spark.createDataFrame([(0, query)], "query_id long, text string")
-    return vectorize_queries(index, q).select("term", F.col("weight").alias("q_weight"))
+    return vectorize_queries(index, q).select("term", "weight")
+
+
+def postings_of(index: HybridIndex, vector: DataFrame) -> DataFrame:
+    """The postings of one vector's terms, with its weights as ``q_weight``.
+
+    A vector has at most as many terms as the vocabulary. They are named in the
+    filter, so the scan skips every part of the postings without one of them.
+    """
+    terms = [(r["term"], r["weight"]) for r in vector.select("term", "weight").collect()]
+    weights = index.spark.createDataFrame(terms, "term string, q_weight double")
+    return index.postings.where(F.col("term").isin([t for t, _ in terms])).join(F.broadcast(weights), "term")
 
 
 def hybrid_search(index: HybridIndex, query: str, top_k: int = 10, candidates: DataFrame | None = None,
                   text_weight: float | None = None) -> DataFrame:
     """Top ``top_k`` listings by ``w_text * (T_q . T_i) / norm_i``; scores <= 0 dropped.
 
-    The query vector has at most ``max_features`` rows (vocabulary terms), so
-    it is broadcast against the postings.  ``candidates`` (listing ids that
+    Only the postings of the query's terms are read.  ``candidates`` (listing ids that
     passed the filters) enter as a semi-join before ranking.
     """
     tw = index.settings.get("text_weight", TEXT_WEIGHT) if text_weight is None else text_weight
     qv = _single_query(index, query)
     dots = (
-        index.postings.join(F.broadcast(qv), "term")
+        postings_of(index, qv)
         .groupBy("listing_id")
         .agg(F.sum(F.col("weight") * F.col("q_weight")).alias("dot"))
     )
@@ -225,8 +236,8 @@ def _score_query_block(top_k: int, tw: float):
         norm = ls["norm"].to_numpy(np.float64)
         sc = np.where(norm > 0, tw * dots / np.where(norm > 0, norm, 1.0), 0.0)
         ok = sc > 0
-        # Per-query filters, evaluated against the listing tile's attributes.
-        attrs = {c: ls[c].to_numpy(object) for _, c in _FILTER_LISTS}
+        # Per-query filters: each distinct value of the block is looked up once.
+        values = {c: pd.factorize(ls[c]) for _, c in _FILTER_LISTS}
         meas = {c: ls[c].to_numpy(np.float64, na_value=np.nan) for c in ("price", "km_driven", "age")}
         for i, q in enumerate(qs.itertuples(index=False)):
             if not ok[i].any():
@@ -235,7 +246,10 @@ def _score_query_block(top_k: int, tw: float):
             for qcol, lcol in _FILTER_LISTS:
                 vals = getattr(q, qcol)
                 if not _list_unset(vals):
-                    m = m & np.isin(attrs[lcol], np.asarray(list(vals), dtype=object))
+                    codes, distinct = values[lcol]
+                    wanted = set(vals)
+                    # The last entry is for nulls, which have the code -1.
+                    m = m & np.array([v in wanted for v in distinct] + [False])[codes]
             for lcol, lo, hi in (("price", q.price_min, q.price_max), ("km_driven", None, q.km_max),
                                  ("age", None, q.age_max)):
                 lo, hi = nan_to_none(lo), nan_to_none(hi)
@@ -260,61 +274,71 @@ def _score_query_block(top_k: int, tw: float):
     return score
 
 
+def query_vectors(index: HybridIndex, queries: DataFrame) -> DataFrame:
+    """(query_id, tids, tws): each query's vector as arrays in term order."""
+    vocab_ids = F.broadcast(index.vocabulary.select("term", "term_id"))
+    grouped = vectorize_queries(index, queries).join(vocab_ids, "term").groupBy("query_id").agg(
+        F.sort_array(F.collect_list(F.struct("term_id", "weight"))).alias("t"))
+    return grouped.select("query_id", F.col("t.term_id").alias("tids"), F.col("t.weight").alias("tws"))
+
+
+def block_bounds(index: HybridIndex, vectors: DataFrame) -> DataFrame:
+    """(query_id, block, bound, place): the highest score each query can reach in each block.
+
+    ``place`` numbers a query's blocks from the highest bound. A block without
+    any of a query's terms has no row.
+    """
+    tw = index.settings.get("text_weight", TEXT_WEIGHT)
+    terms = vectors.select("query_id", F.explode(F.arrays_zip("tids", "tws")).alias("t"))
+    terms = terms.select("query_id", F.col("t.tids").alias("term_id"), F.col("t.tws").alias("weight"))
+    bounds = terms.join(index.maxima, "term_id").groupBy("query_id", "block").agg(
+        (F.lit(tw) * F.sum(F.col("weight") * F.col("share"))).alias("bound"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("bound"), "block")
+    return bounds.withColumn("place", F.row_number().over(order))
+
+
 def batch_search_tiled(index: HybridIndex, catalogue: DataFrame, queries: DataFrame, top_k: int = 10,
-                       query_tile: int = 1024, listing_tile: int = 2048) -> DataFrame:
+                       query_tile: int = 1024, first_blocks: int = 2) -> DataFrame:
     """``batch_search`` without materializing (query, listing, term) rows.
 
-    Queries and listings are hashed into tiles of bounded size; every query
-    tile meets every listing tile in one ``cogroup`` task, where NumPy scores
-    the block (each query term gathers one row of the listing tile's term
-    matrix), applies each query's filters and keeps its top ``top_k``.  A
-    per-query limit merges the tiles.  Exact: every listing is scored.
+    The index keeps alike listings in blocks of bounded size, with the highest
+    weight of each term.  Every query first meets the ``first_blocks`` blocks
+    in which it can score highest.  What it finds there rules out all blocks
+    whose bound is lower than its ``top_k``-th score, and only the others are
+    searched too.  Queries are hashed into tiles; a tile meets a block in one
+    ``cogroup`` task, where NumPy scores the pairs and applies each query's
+    filters.  Exact: a listing is skipped only if it cannot be among the best.
     """
+    spark = index.spark
     tw = index.settings.get("text_weight", TEXT_WEIGHT)
-    vocab_ids = F.broadcast(index.vocabulary.select("term", "term_id"))
-    q_vec = (
-        vectorize_queries(index, queries).join(vocab_ids, "term")
-        .groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term_id", "weight"))).alias("t"))
-    )
-    l_vec = (
-        index.postings.join(vocab_ids, "term")
-        .groupBy("listing_id").agg(F.sort_array(F.collect_list(F.struct("term_id", "weight"))).alias("t"))
-    )
-    n_q = q_vec.agg(F.count(F.lit(1))).first()[0]
-    n_l = l_vec.agg(F.count(F.lit(1))).first()[0]
-    if not n_q or not n_l:
-        return index.spark.createDataFrame([], TILED_SCHEMA)
-    q_tiles = -(-n_q // query_tile)
-    l_tiles = -(-n_l // listing_tile)
-    qside = (
-        queries.select("query_id", "brands", "vehicle_types", "locations", "price_min", "price_max", "km_max",
-                       "age_max")
-        .join(q_vec, "query_id")
-        .select(
-            F.pmod(F.xxhash64("query_id"), F.lit(q_tiles)).cast("int").alias("q_tile"),
-            F.explode(F.sequence(F.lit(0), F.lit(l_tiles - 1))).alias("l_tile"),
-            "query_id", F.col("t.term_id").alias("tids"), F.col("t.weight").alias("tws"),
-            "brands", "vehicle_types", "locations", "price_min", "price_max", "km_max", "age_max",
-        )
-    )
-    lside = (
-        catalogue.select("listing_id", "brand", "vehicle_type_display", "location", "price", "km_driven", "age")
-        .join(index.items.select("listing_id", "norm"), "listing_id")
-        .join(l_vec, "listing_id")
-        .select(
-            F.explode(F.sequence(F.lit(0), F.lit(q_tiles - 1))).alias("q_tile"),
-            F.pmod(F.xxhash64("listing_id"), F.lit(l_tiles)).cast("int").alias("l_tile"),
-            "listing_id", "norm", F.col("t.term_id").alias("tids"), F.col("t.weight").alias("tws"),
-            "brand", "vehicle_type_display", "location", "price", "km_driven", "age",
-        )
-    )
-    per_tile = qside.groupBy("q_tile", "l_tile").cogroup(lside.groupBy("q_tile", "l_tile")).applyInPandas(
-        _score_query_block(top_k, tw), TILED_SCHEMA)
-    w = Window.partitionBy("query_id").orderBy(F.desc(rank_key("search_score")), "listing_id")
+    vectors = write_and_reload(query_vectors(index, queries), output_path(spark, "search", "queries"))
+    tiles = max(1, -(-vectors.count() // query_tile))
+    bounds = write_and_reload(block_bounds(index, vectors), output_path(spark, "search", "bounds"))
+    tile = F.pmod(F.xxhash64("query_id"), F.lit(tiles)).cast("int").alias("tile")
+    asked = queries.select("query_id", "brands", "vehicle_types", "locations", "price_min", "price_max", "km_max",
+                           "age_max").join(vectors, "query_id")
+    listed = catalogue.select(
+        "listing_id", "brand", "vehicle_type_display", "location", "price", "km_driven", "age"
+    ).join(index.vectors.withColumnsRenamed({"term_ids": "tids", "weights": "tws"}), "listing_id")
+
+    def score(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select("query_id", "block", tile)
+        blocks = listed.join(pairs.select("block", F.col("tile").alias("for_tile")).distinct(), "block")
+        met = asked.join(pairs, "query_id").groupBy("tile", "block").cogroup(blocks.groupBy("for_tile", "block"))
+        return met.applyInPandas(_score_query_block(top_k, tw), TILED_SCHEMA).select("query_id", "listing_id", "search_score")
+
+    first = write_and_reload(score(bounds.where(F.col("place") <= first_blocks)), output_path(spark, "search", "first"))
+    order = Window.partitionBy("query_id").orderBy(F.desc(rank_key("search_score")), "listing_id")
+    last = first.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == top_k)
+    rest = bounds.where(F.col("place") > first_blocks).join(
+        last.select("query_id", F.col("search_score").alias("least")), "query_id", "left")
+    # The margin covers rounding, by which a bound may fall below its best score.
+    rest = rest.where(F.col("least").isNull() | (F.col("bound") >= F.col("least") - 1e-9))
     return (
-        per_tile.select("query_id", "listing_id", "search_score", F.row_number().over(w).alias("r"))
-        .where(F.col("r") <= top_k)
-        .select("query_id", "listing_id", "search_score", F.col("r").cast("int").alias("rank"))
+        first.unionByName(score(rest))
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= top_k)
+        .select("query_id", "listing_id", "search_score", F.col("rank").cast("int"))
     )
 
 
@@ -330,11 +354,13 @@ def fruitless_searches(index: HybridIndex, catalogue: DataFrame, queries: DataFr
     asked = queries.select("query_id", *filters, F.coalesce(normalize_text(F.col("text")), F.lit("")).alias("text"))
     found = batch_search(index, catalogue, asked.where("text != ''"), 1).select("query_id")
     sets = asked.where("text = ''").groupBy(*filters).agg(F.min("query_id").alias("query_id"))
-    common = "every"
-    vocabulary = index.spark.createDataFrame([(common, 1.0, 0)], "term string, idf double, term_id int")
-    everything = replace(index, vocabulary=vocabulary,
-                         postings=catalogue.select("listing_id", F.lit(common).alias("term"), F.lit(1.0).alias("weight")),
-                         items=catalogue.select("listing_id", F.lit(1.0).alias("norm")))
+    common, spark = "every", index.spark
+    vocabulary = spark.createDataFrame([(common, 1.0, 0)], "term string, idf double, term_id int")
+    vectors = catalogue.select("listing_id", F.lit(1.0).alias("norm"), F.array(F.lit(0)).alias("term_ids"),
+                               F.array(F.lit(1.0)).alias("weights"),
+                               F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block"))
+    vectors = write_and_reload(vectors, output_path(spark, "search", "everything"))
+    everything = replace(index, vocabulary=vocabulary, vectors=vectors, maxima=block_maxima(vectors))
     passed = batch_search(everything, catalogue, sets.withColumn("text", F.lit(common)), 1).select(F.col("query_id").alias("set_id"))
     same = F.lit(True)
     for name in filters:
