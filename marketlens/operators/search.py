@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.config import TEXT_WEIGHT
+from marketlens.config import ALL_SENTINEL, TEXT_WEIGHT
 from marketlens.functions.text import normalize_text
 from marketlens.operators.features import fit_vocabulary, term_counts_of, unit_weights
 from marketlens.operators.filters import ListingFilters, array_filter_predicate, bound_predicate
@@ -189,86 +191,78 @@ def attach_listing_columns(hits: DataFrame, catalogue: DataFrame,
 
 # ---- many queries: tiled exact scoring ------------------------------------------
 
-TILED_SCHEMA = "query_id long, listing_id long, search_score double, rank int"
+TILED_SCHEMA = "query_id long, listing_id long, search_score double"
 _FILTER_LISTS = (("brands", "brand"), ("vehicle_types", "vehicle_type_display"), ("locations", "location"))
 
 
-def _list_unset(values) -> bool:
-    from marketlens.config import ALL_SENTINEL
-
-    return values is None or len(values) == 0 or ALL_SENTINEL in list(values)
+def _passing(qs: pd.DataFrame, ls: pd.DataFrame) -> np.ndarray:
+    """Which listings (columns) pass each query's own filters (rows)."""
+    passing = np.ones((len(qs), len(ls)), dtype=bool)
+    for asked, column in _FILTER_LISTS:
+        lists = [None if v is None or len(v) == 0 or ALL_SENTINEL in v else v for v in map(_as_list, qs[asked])]
+        if any(v is not None for v in lists):
+            codes, distinct = pd.factorize(ls[column])
+            place = {value: at for at, value in enumerate(distinct)}
+            # The last column is for nulls, which have the code -1 and pass no list.
+            allowed = np.zeros((len(qs), len(distinct) + 1), dtype=bool)
+            for row, values in enumerate(lists):
+                allowed[row, slice(None) if values is None else [place[v] for v in values if v in place]] = True
+            passing &= allowed[:, codes]
+    for column, low, high in (("price", "price_min", "price_max"), ("km_driven", None, "km_max"), ("age", None, "age_max")):
+        measure = ls[column].to_numpy(np.float64, na_value=np.nan)
+        for bound, holds in ((low, np.greater_equal), (high, np.less_equal)):
+            if bound is not None:
+                limit = qs[bound].to_numpy(np.float64, na_value=np.nan)[:, None]
+                passing &= np.isnan(limit) | holds(measure, limit)
+    return passing
+
+
+def _as_list(values) -> list | None:
+    return None if values is None else list(values)
+
+
+def _dots(qs: pd.DataFrame, ls: pd.DataFrame) -> np.ndarray:
+    """Inner products of all text vectors of both sides.
+
+    The listings' terms are sorted into postings, and each query term adds its
+    own postings only.
+    """
+    row, terms, weights = _flat(qs)
+    column, l_terms, l_weights = _flat(ls)
+    order = np.argsort(l_terms, kind="stable")
+    column, l_terms, l_weights = column[order], l_terms[order], l_weights[order]
+    start = np.searchsorted(l_terms, terms)
+    count = np.searchsorted(l_terms, terms, side="right") - start
+    at = np.repeat(start - (np.cumsum(count) - count), count) + np.arange(count.sum())
+    cell = np.repeat(row * len(ls), count) + column[at]
+    return np.bincount(cell, np.repeat(weights, count) * l_weights[at], len(qs) * len(ls)).reshape(len(qs), len(ls))
 
 
-def _score_query_block(top_k: int, tw: float):
-    import numpy as np
-    import pandas as pd
+def _flat(side: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row number, term and weight of every entry of the text vectors."""
+    rows = np.repeat(np.arange(len(side)), side["tids"].map(len).to_numpy())
+    return rows, np.concatenate(side["tids"].to_numpy()), np.concatenate(side["tws"].to_numpy())
 
-    def nan_to_none(v):
-        return None if v is None or (isinstance(v, float) and v != v) else v
 
+def _score_query_block(top_k: int, tw: float):
     def score(key, qs: pd.DataFrame, ls: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"query_id": [], "listing_id": [], "search_score": [], "rank": []})
         if len(qs) == 0 or len(ls) == 0:
-            return empty
-        l_ids = ls["listing_id"].to_numpy(np.int64)
-        l_lens = ls["tids"].map(len).to_numpy()
-        if l_lens.sum() == 0:
-            return empty
-        # Listing tile as a (local vocabulary x listings) matrix; each query
-        # term gathers one row, so work is (query terms x listings).
-        l_t = np.concatenate(ls["tids"].to_numpy()).astype(np.int64)
-        l_w = np.concatenate(ls["tws"].to_numpy()).astype(np.float64)
-        vocab, local = np.unique(l_t, return_inverse=True)
-        lt = np.zeros((len(vocab), len(ls)))
-        lt[local, np.repeat(np.arange(len(ls)), l_lens)] = l_w
-        q_lens = qs["tids"].map(len).to_numpy()
-        q_t = np.concatenate(qs["tids"].to_numpy()).astype(np.int64)
-        q_w = np.concatenate(qs["tws"].to_numpy()).astype(np.float64)
-        q_row = np.repeat(np.arange(len(qs)), q_lens)
-        pos = np.minimum(np.searchsorted(vocab, q_t), len(vocab) - 1)
-        hit = vocab[pos] == q_t
-        q_row, pos, q_w = q_row[hit], pos[hit], q_w[hit]
-        dots = np.zeros((len(qs), len(ls)))
-        if len(q_row):
-            contrib = lt[pos] * q_w[:, None]
-            starts = np.flatnonzero(np.r_[True, q_row[1:] != q_row[:-1]])
-            dots[q_row[starts]] = np.add.reduceat(contrib, starts, axis=0)
+            return pd.DataFrame({"query_id": [], "listing_id": [], "search_score": []})
         norm = ls["norm"].to_numpy(np.float64)
-        sc = np.where(norm > 0, tw * dots / np.where(norm > 0, norm, 1.0), 0.0)
-        ok = sc > 0
-        # Per-query filters: each distinct value of the block is looked up once.
-        values = {c: pd.factorize(ls[c]) for _, c in _FILTER_LISTS}
-        meas = {c: ls[c].to_numpy(np.float64, na_value=np.nan) for c in ("price", "km_driven", "age")}
-        for i, q in enumerate(qs.itertuples(index=False)):
-            if not ok[i].any():
-                continue
-            m = ok[i]
-            for qcol, lcol in _FILTER_LISTS:
-                vals = getattr(q, qcol)
-                if not _list_unset(vals):
-                    codes, distinct = values[lcol]
-                    wanted = set(vals)
-                    # The last entry is for nulls, which have the code -1.
-                    m = m & np.array([v in wanted for v in distinct] + [False])[codes]
-            for lcol, lo, hi in (("price", q.price_min, q.price_max), ("km_driven", None, q.km_max),
-                                 ("age", None, q.age_max)):
-                lo, hi = nan_to_none(lo), nan_to_none(hi)
-                x = meas[lcol]
-                if lo is not None:
-                    m = m & ~np.isnan(x) & (x >= lo)
-                if hi is not None:
-                    m = m & ~np.isnan(x) & (x <= hi)
-            ok[i] = m
-        ranked = np.where(ok, np.round(sc, RANK_DIGITS), -np.inf)
+        scores = np.where(norm > 0, tw * _dots(qs, ls) / np.where(norm > 0, norm, 1.0), 0.0)
+        ranked = np.where((scores > 0) & _passing(qs, ls), np.round(scores, RANK_DIGITS), -np.inf)
+        # All that reach the top_k-th score of their query, then the smallest ids among equals.
         k = min(top_k, len(ls))
-        order = np.lexsort((np.broadcast_to(l_ids, sc.shape), -ranked), axis=1)[:, :k]
-        rows = np.arange(len(qs))[:, None]
-        keep = np.isfinite(ranked[rows, order]).ravel()
+        least = np.partition(ranked, len(ls) - k, axis=1)[:, len(ls) - k]
+        row, column = np.nonzero((ranked >= least[:, None]) & np.isfinite(ranked))
+        ids = ls["listing_id"].to_numpy(np.int64)[column]
+        order = np.lexsort((ids, -ranked[row, column], row))
+        row, column, ids = row[order], column[order], ids[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
         return pd.DataFrame({
-            "query_id": np.repeat(qs["query_id"].to_numpy(np.int64), k)[keep],
-            "listing_id": l_ids[order].ravel()[keep],
-            "search_score": sc[rows, order].ravel()[keep],
-            "rank": np.tile(np.arange(1, k + 1), len(qs))[keep].astype(np.int32),
+            "query_id": qs["query_id"].to_numpy(np.int64)[row[best]],
+            "listing_id": ids[best],
+            "search_score": scores[row[best], column[best]],
         })
 
     return score
@@ -325,7 +319,7 @@ def batch_search_tiled(index: HybridIndex, catalogue: DataFrame, queries: DataFr
         pairs = pairs.select("query_id", "block", tile)
         blocks = listed.join(pairs.select("block", F.col("tile").alias("for_tile")).distinct(), "block")
         met = asked.join(pairs, "query_id").groupBy("tile", "block").cogroup(blocks.groupBy("for_tile", "block"))
-        return met.applyInPandas(_score_query_block(top_k, tw), TILED_SCHEMA).select("query_id", "listing_id", "search_score")
+        return met.applyInPandas(_score_query_block(top_k, tw), TILED_SCHEMA)
 
     first = write_and_reload(score(bounds.where(F.col("place") <= first_blocks)), output_path(spark, "search", "first"))
     order = Window.partitionBy("query_id").orderBy(F.desc(rank_key("search_score")), "listing_id")
