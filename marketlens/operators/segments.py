@@ -11,6 +11,7 @@ the centroids in one projection: the nearest is the minimum of k
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -153,36 +154,75 @@ def _settle(points: DataFrame, centroids: list[tuple[float, ...]], max_iter: int
     raise RuntimeError(f"segments still move after {max_iter} passes")
 
 
+def _growing_models(df: DataFrame, fit_scaler: Callable[[DataFrame], DataFrame], largest: int, max_iter: int):
+    """Models of the plausible rows with one segment, then two, and so on: scaler, centroids, figures.
+
+    Each starts from the one before it plus the row farthest from its centroid
+    in the loosest segment, so no segment is empty. It ends early where there
+    are fewer different rows than segments.
+    """
+    rows = df.select(*MEASURES)
+    for measure, bounds in PLAUSIBLE.items():
+        rows = rows.where(F.col(measure).between(*bounds))
+    if rows.isEmpty():
+        return
+    scaler = {r["column"]: (float(r["center"]), float(r["scale"])) for r in fit_scaler(rows).collect()}
+    points = cut_lineage(rows.select(*[c.alias(m) for c, m in zip(standardized(rows, scaler), MEASURES)]))
+    centroids, parts = _settle(points, [(0.0, 0.0, 0.0)], max_iter)
+    yield scaler, centroids, parts
+    for _ in range(1, largest):
+        loosest = max(parts, key=lambda p: p.error)
+        if loosest.error == 0:
+            return
+        centroids, parts = _settle(points, [*centroids, tuple(loosest.farthest)[1:]], max_iter)
+        yield scaler, centroids, parts
+
+
+SCALERS = {"standard": standard_scaler, "robust": robust_scaler}
+
+
 def compare_segment_models(df: DataFrame, largest: int = 8, max_iter: int = 1000) -> DataFrame:
     """Segment models with 2 to ``largest`` segments under both scalers, one row per centroid.
 
     ``explained`` is the share of the squared distances to the overall mean that
-    the segments remove.  Each model starts from the one before it plus the row
-    farthest from its centroid in the loosest segment, so it never explains less.
+    the segments remove; a model never explains less than a smaller one.
     Impossible measures are left out.  With fewer different rows than segments
     the larger models are missing.
     """
-    rows = df.select(*MEASURES)
-    for measure, bounds in PLAUSIBLE.items():
-        rows = rows.where(F.col(measure).between(*bounds))
     out = []
-    for name, fit_scaler in (("standard", standard_scaler), ("robust", robust_scaler)):
-        if rows.isEmpty():
-            break
-        scaler = {r["column"]: (float(r["center"]), float(r["scale"])) for r in fit_scaler(rows).collect()}
-        points = cut_lineage(rows.select(*[c.alias(m) for c, m in zip(standardized(rows, scaler), MEASURES)]))
-        centroids, parts = _settle(points, [(0.0, 0.0, 0.0)], max_iter)
-        total = parts[0].error
-        for k in range(2, largest + 1):
-            loosest = max(parts, key=lambda p: p.error)
-            if loosest.error == 0:
-                break
-            centroids, parts = _settle(points, [*centroids, tuple(loosest.farthest)[1:]], max_iter)
-            explained = 1 - sum(p.error for p in parts) / total
-            out += [(name, k, p.cluster, *centroids[p.cluster], p["size"], explained) for p in parts]
+    for name, fit_scaler in SCALERS.items():
+        for _, centroids, parts in _growing_models(df, fit_scaler, largest, max_iter):
+            error = sum(p.error for p in parts)
+            if len(parts) == 1:
+                total = error
+                continue
+            out += [(name, len(parts), p.cluster, *centroids[p.cluster], p["size"], 1 - error / total) for p in parts]
     return df.sparkSession.createDataFrame(out, COMPARISON_SCHEMA)
 
 
+def refit_segments(df: DataFrame, k: int = 5, scaler: str = "robust", max_iter: int = 1000) -> SegmentModel:
+    """Fit ``k`` segments, none of them empty, with either scaler and without impossible measures.
+
+    The fit ends when every centroid is within ``SETTLED`` of the mean of its
+    rows, so a large catalogue in which single rows keep moving still ends.
+    Segments are numbered by ascending price. Fewer different rows than ``k``
+    give fewer segments; no plausible row raises a ``ValueError``.
+    """
+    model = None
+    for model in _growing_models(df, SCALERS[scaler], k, max_iter):
+        pass
+    if model is None:
+        raise ValueError("no listing has plausible measures to fit segments on")
+    fitted, centroids, _ = model
+    return SegmentModel(list(enumerate(centroids)), fitted)
+
+
+def moved_segments(df: DataFrame, old: SegmentModel, new: SegmentModel) -> DataFrame:
+    """(listing_id, old_cluster, cluster): each listing's segment in both models, null for incomplete rows."""
+    segment = lambda model: nearest_centroid(standardized(df, model.scaler), model.centroids)["cluster"].cast("int")
+    return df.select("listing_id", segment(old).alias("old_cluster"), segment(new).alias("cluster"))
+
+
 def segment_statistics(assigned: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per assigned segment: size and mean measures (stored with a model)."""
     return (

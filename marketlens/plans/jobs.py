@@ -28,7 +28,7 @@ from marketlens.operators.features import (
     standard_scale,
     term_counts as listing_term_counts,
 )
-from marketlens.operators.index import HybridIndex, build_index
+from marketlens.operators.index import HybridIndex, build_index, update_index
 from marketlens.operators.labels import attach_segment_labels, keep_top_categories, resolve_columns
 from marketlens.operators.search import (
     attach_listing_columns,
@@ -346,6 +346,14 @@ def build_search_index(spark, data_dir):
     return catalogue_index(spark, data_dir).vocabulary.select("term", "doc_freq", "corpus_freq", "idf")
 
 
+def refresh_search_index(spark, data_dir):
+    """The stored index after the crawl feed, with only the changed listings read again."""
+    updates = read_table(spark, data_dir, "listing_updates")
+    index = update_index(catalogue_index(spark, data_dir), refresh_catalogue(spark, data_dir),
+                         updates.select("listing_id"), output_path(spark, "index"))
+    return index.vocabulary.select("term", "doc_freq", "corpus_freq", "idf")
+
+
 def tfidf_postings(spark, data_dir):
     return catalogue_index(spark, data_dir).postings
 
@@ -495,6 +503,18 @@ def segment_catalogue(spark, data_dir, k: int = 5, seed: int = 42):
                             output_path(spark, "segments", "catalogue"))
 
 
+def replace_segment_model(spark, data_dir, k: int = 5):
+    """Fit and store a model with the robust scaler, and move every listing to its new segment."""
+    df = listings(spark, data_dir)
+    model = seg.refit_segments(df, k)
+    names = seg.labels_by_price(model, read_table(spark, data_dir, "segment_centroids"), labels(spark, data_dir))
+    path = output_path(spark, "segments", "model")
+    seg.save_segment_model(model, names, None, path)
+    reloaded, _ = seg.load_segment_model(spark, path)
+    moved = seg.moved_segments(df, stored_segment_model(spark, data_dir), reloaded)
+    return write_and_reload(moved, output_path(spark, "segments", "moved"))
+
+
 # ---- catalogue maintenance ------------------------------------------------------
 
 def load_catalogue(spark, data_dir):

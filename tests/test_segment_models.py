@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from marketlens.operators.segments import compare_segment_models
+from marketlens.operators.segments import compare_segment_models, moved_segments, refit_segments
 from marketlens.sources.catalogue import load_listings
 
 
@@ -32,3 +32,18 @@ def test_compared_models(spark, data_root):
 def test_no_rows(spark):
     empty = spark.createDataFrame([(0.5, 1.0, 1.0)], "price double, km_driven double, age double")
     assert compare_segment_models(empty).count() == 0
+
+
+def test_refitted_model(spark, data_root):
+    catalogue = load_listings(spark, f"{data_root}/sf0.001/listings.parquet")
+    model = refit_segments(catalogue, 4)
+    rows = moved_segments(catalogue, model, model).join(catalogue.drop("cluster"), "listing_id").toPandas()
+    measures = ["price", "km_driven", "age"]
+    assert rows.cluster.equals(rows.old_cluster) and rows.cluster.isna().equals(rows[measures].isna().any(axis=1))
+    x = rows[rows.price.between(1, 10000) & rows.km_driven.between(0, 1_000_000) & rows.age.between(0, 100)]
+    quartiles = np.quantile(x[measures], [0.25, 0.5, 0.75], axis=0)
+    z = (x[measures].to_numpy() - quartiles[1]) / (quartiles[2] - quartiles[0])
+    centres = np.array([c for _, c in model.centroids])
+    assert [i for i, _ in model.centroids] == [0, 1, 2, 3] and (np.diff(centres[:, 0]) >= 0).all()
+    for segment in range(4):
+        assert np.abs(z[x.old_cluster == segment].mean(0) - centres[segment]).max() < 1e-3
