@@ -130,3 +130,10 @@ def test_workbooks_in_a_folder_given_as_uri(spark):
     with pytest.raises(Exception, match="lost"):
         exports.export_xlsx(bad, other, {})
     assert not [f for f in os.listdir(other.removeprefix("file://")) if not f.startswith("_")]
+
+
+def test_csv_files_stay_small(spark):
+    """A larger delivery has more files, not larger ones: each is read by one task."""
+    path = output_path(spark, "test")
+    catalogue.write_catalogue_csv(spark.range(10).coalesce(1), path, rows_per_file=4)
+    assert sorted(spark.read.option("header", True).csv(path).groupBy(F.input_file_name()).count().toPandas()["count"]) == [2, 4, 4]
