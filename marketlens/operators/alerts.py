@@ -52,28 +52,31 @@ def price_drop_alerts(views: DataFrame, updates: DataFrame, catalogue: DataFrame
 
     seen = views.select("view_id", "session_id", "listing_id", F.unix_micros("viewed_at").alias("at")).distinct()
     seen = seen.withColumn("minute", minute).withColumn("day", day)
-    seen = (seen.join(minutes.select("listing_id", "minute", "changes"), ["listing_id", "minute"], "left")
-            .join(days.select("listing_id", "day", "minutes"), ["listing_id", "day"], "left")
-            .join(histories, "listing_id").join(listed, "listing_id", "left"))
-    seen = seen.withColumn("seen_price", F.coalesce(
-        _last(F.col("changes"), lambda c: c["at"] <= F.col("at"))["price"],
-        _last(F.col("minutes"), lambda m: m["minute"] < F.col("minute"))["close"],
-        _last(F.col("days"), lambda d: d["day"] < F.col("day"))["close"],
-        F.col("listed_price")))
+    view = ["view_id", "session_id", "listing_id", "at", "minute", "day"]
+    in_minute, in_day = minutes.select("listing_id", "minute", "changes"), days.select("listing_id", "day", "minutes")
 
     def lower(time: str, price: str):
         return lambda x: (x[time] > F.col(time)) & (x[price] < F.col("seen_price"))
 
+    # Each join leaves one value of the list it brought, so no view carries a list into the next exchange.
+    seen = seen.join(in_minute, ["listing_id", "minute"], "left").select(
+        *view, _last(F.col("changes"), lambda c: c["at"] <= F.col("at"))["price"].alias("seen_price"))
+    seen = seen.join(in_day, ["listing_id", "day"], "left").select(*view, F.coalesce(
+        "seen_price", _last(F.col("minutes"), lambda m: m["minute"] < F.col("minute"))["close"]).alias("seen_price"))
+    seen = seen.join(listed, "listing_id", "left").join(histories, "listing_id").withColumn("seen_price", F.coalesce(
+        "seen_price", _last(F.col("days"), lambda d: d["day"] < F.col("day"))["close"], "listed_price"))
+    seen = seen.select(*view, "seen_price", _first(F.col("days"), lower("day", "low"))["day"].alias("later_day"))
+    seen = seen.join(in_day, ["listing_id", "day"], "left").select(
+        *view, "seen_price", "later_day", _first(F.col("minutes"), lower("minute", "low"))["minute"].alias("same_day"))
+
     kept = ["view_id", "session_id", "listing_id", "seen_price"]
-    found = seen.select(
-        *kept, _first(F.col("changes"), lower("at", "price")).alias("soon"),
-        _first(F.col("minutes"), lower("minute", "low"))["minute"].alias("same_day"),
-        _first(F.col("days"), lower("day", "low"))["day"].alias("day"),
+    found = seen.join(in_minute, ["listing_id", "minute"], "left").select(
+        *kept, _first(F.col("changes"), lower("at", "price")).alias("soon"), "same_day", F.col("later_day").alias("day"),
     ).where("soon is not null or same_day is not null or day is not null")
     below = F.col("seen_price")
-    found = found.join(days.select("listing_id", "day", "minutes"), ["listing_id", "day"], "left").select(
+    found = found.join(in_day, ["listing_id", "day"], "left").select(
         *kept, "soon", F.coalesce("same_day", _first(F.col("minutes"), lambda m: m["low"] < below)["minute"]).alias("minute"))
     drop = F.coalesce("soon", _first(F.col("changes"), lambda c: c["price"] < below))
-    found = found.join(minutes.select("listing_id", "minute", "changes"), ["listing_id", "minute"], "left").select(
+    found = found.join(in_minute, ["listing_id", "minute"], "left").select(
         *kept, drop.alias("drop"))
     return found.select(*kept, F.col("drop.price").alias("new_price"), F.timestamp_micros("drop.at").alias("dropped_at"))

@@ -58,3 +58,19 @@ def test_whole_tables(spark, data_root):
                   load_listings(spark, f"{folder}/listings.parquet"))
         got = sorted(tuple(r) for r in price_drop_alerts(*tables, output_path(spark, "test")).collect())
         assert got and got == plain_alerts(*tables)
+
+
+def test_views_take_no_lists_along(spark, data_root):
+    """A listing may have millions of views: none may carry the listing's history into a join."""
+    folder = f"{data_root}/sf0.001"
+    alerts = price_drop_alerts(read_table(spark, folder, "detail_views"), read_table(spark, folder, "listing_updates"),
+                               load_listings(spark, f"{folder}/listings.parquet"), output_path(spark, "test"))
+    nodes, joined = [alerts._jdf.queryExecution().optimizedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        nodes += children
+        if node.nodeName() == "Join":
+            output = children[0].output()
+            joined.append({output.apply(i).name(): output.apply(i).dataType().typeName() for i in range(output.size())})
+    assert len(joined) > 5 and all("view_id" in side and "array" not in side.values() for side in joined)
