@@ -14,7 +14,10 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +32,10 @@ COMPARISON_SCHEMA = ("scaler string, k int, cluster int, price double, km_driven
                      "size long, explained double")
 # A fit is finished when no centroid is farther than this from the mean of its rows (scaled units).
 SETTLED = 5e-4
+# The summary of all rows cuts each measure at so many quantiles and at so many equal steps.
+CUTS = 31
+SERVED_SCHEMA = ("cluster long, size long, error double, price double, km_driven double, age double, "
+                 "farthest array<double>")
 SCALER_SCHEMA = "feature string, center double, scale double"
 
 
@@ -134,23 +141,98 @@ def fit_segments(df: DataFrame, k: int = 5, seed: int = 42, max_iter: int = 100)
     return model, table
 
 
-def _settle(points: DataFrame, centroids: list[tuple[float, ...]], max_iter: int):
+def _summary(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All rows as groups of near ones: their sizes and their means.
+
+    There are at most ``(2 * CUTS + 1) ** 3`` groups, however many rows. Quantiles
+    divide the many common rows, equal steps the few extreme ones.
+    """
+    names = list(MEASURES)
+    ends = points.agg(*[f(m).alias(f"{f.__name__}_{m}") for m in names for f in (F.min, F.max)]).first()
+    quantiles = points.approxQuantile(names, np.linspace(0, 1, CUTS + 2)[1:-1].tolist(), 0.002)
+    splits = [[-math.inf, *np.union1d(q, np.linspace(ends[f"min_{m}"], ends[f"max_{m}"], CUTS + 2)[1:-1]).tolist(), math.inf]
+              for m, q in zip(names, quantiles)]
+    groups = [f"{m}_group" for m in names]
+    rows = Bucketizer(splitsArray=splits, inputCols=names, outputCols=groups).transform(points).groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("size"), *[F.avg(m).alias(m) for m in names]).orderBy(*groups).toPandas()
+    return rows["size"].to_numpy(np.float64), rows[names].to_numpy()
+
+
+def _means(summary: tuple[np.ndarray, np.ndarray], centroids: np.ndarray) -> np.ndarray:
+    """The mean of the groups nearest to each centroid; NaN for a centroid without any."""
+    sizes, groups = summary
+    nearest = sum((groups[:, at, None] - centroids[:, at]) ** 2 for at in range(groups.shape[1])).argmin(axis=1)
+    total = np.bincount(nearest, sizes, len(centroids))[:, None]
+    sums = np.stack([np.bincount(nearest, sizes * x, len(centroids)) for x in groups.T], axis=1)
+    return np.divide(sums, total, out=np.full_like(sums, np.nan), where=total > 0)
+
+
+def _ahead(summary: tuple[np.ndarray, np.ndarray], centroids: np.ndarray, means: np.ndarray, max_iter: int) -> np.ndarray:
+    """Where the centroids will come to rest, foreseen from the summary.
+
+    ``means`` are the exact means of the centroids' rows. What the summary gets wrong
+    about them is corrected in every step, so the forecast only rests where the rows do.
+    """
+    missed = means - _means(summary, centroids)
+    for _ in range(max_iter):
+        moved = _means(summary, means) + missed
+        if np.isnan(moved).any():
+            return means
+        still = np.abs(moved - means).max() <= SETTLED / 100
+        means = moved
+        if still:
+            break
+    return means
+
+
+def _served(centroids: list[tuple[float, ...]]):
+    """A function that sums up a batch of rows by their nearest centroid (ties to the lower number)."""
+    centres = np.array(centroids)
+
+    def serve(batches):
+        for batch in batches:
+            rows = np.column_stack([batch[m].to_numpy() for m in MEASURES])
+            d2 = sum((rows[:, at, None] - centres[:, at]) ** 2 for at in range(rows.shape[1]))
+            nearest, d2 = d2.argmin(axis=1), d2.min(axis=1)
+            parts = []
+            for cluster in np.unique(nearest):
+                own, far = rows[nearest == cluster], d2[nearest == cluster]
+                farthest = max(map(tuple, own[far == far.max()].tolist()))
+                parts.append((int(cluster), len(own), far.sum(), *own.sum(axis=0), [far.max(), *farthest]))
+            names = ("cluster", "size", "error", *MEASURES, "farthest")
+            yield pa.RecordBatch.from_pylist([dict(zip(names, part)) for part in parts])
+
+    return serve
+
+
+def _settle(points: DataFrame, summary: tuple[np.ndarray, np.ndarray], centroids: list[tuple[float, ...]], max_iter: int,
+            foresee: bool = True):
     """Move centroids to the means of their rows until they stay; with per-segment figures.
 
+    Every pass reads all rows. Between passes the centroids go where the summary foresees
+    them to rest, as long as that brings them nearer to it; else to the means themselves.
     A centroid that loses all its rows goes to the row that is worst served.
     """
+    last = math.inf
     for _ in range(max_iter):
         centroids = sorted(centroids)
-        best = nearest_centroid([F.col(m) for m in MEASURES], list(enumerate(centroids)))
-        parts = points.select(best.alias("best"), *MEASURES).select("best.*", *MEASURES).groupBy("cluster").agg(
-            F.count(F.lit(1)).alias("size"), F.sum("d2").alias("error"), F.max(F.struct("d2", *MEASURES)).alias("farthest"),
-            F.array(*[F.avg(m) for m in MEASURES]).alias("mean")).collect()
+        parts = points.mapInArrow(_served(centroids), SERVED_SCHEMA).groupBy("cluster").agg(
+            F.sum("size").alias("size"), F.sum("error").alias("error"), F.max("farthest").alias("farthest"),
+            F.array(*[F.sum(m) / F.sum("size") for m in MEASURES]).alias("mean")).collect()
         parts.sort(key=lambda p: p.cluster)
-        if len(parts) == len(centroids) and all(math.dist(centroids[p.cluster], p["mean"]) <= SETTLED for p in parts):
-            return centroids, parts
         lost = len(centroids) - len(parts)
-        worst = sorted((tuple(p.farthest) for p in parts), reverse=True)[:lost]
-        centroids = [tuple(p["mean"]) for p in parts] + [w[1:] for w in worst]
+        drift = max(math.dist(centroids[p.cluster], p["mean"]) for p in parts)
+        if not lost and drift <= SETTLED:
+            return centroids, parts
+        means = [tuple(p["mean"]) for p in parts]
+        if lost:
+            worst = sorted((tuple(p.farthest) for p in parts), reverse=True)[:lost]
+            centroids = means + [w[1:] for w in worst]
+            continue
+        foresee, last = foresee and drift < last, drift
+        if foresee:
+            means = [tuple(c) for c in _ahead(summary, np.array(centroids), np.array(means), max_iter).tolist()]
+        centroids = means
     raise RuntimeError(f"segments still move after {max_iter} passes")
 
 
@@ -168,13 +250,17 @@ def _growing_models(df: DataFrame, fit_scaler: Callable[[DataFrame], DataFrame],
         return
     scaler = {r["column"]: (float(r["center"]), float(r["scale"])) for r in fit_scaler(rows).collect()}
     points = cut_lineage(rows.select(*[c.alias(m) for c, m in zip(standardized(rows, scaler), MEASURES)]))
-    centroids, parts = _settle(points, [(0.0, 0.0, 0.0)], max_iter)
+    summary = _summary(points)
+    centroids, parts = _settle(points, summary, [(0.0, 0.0, 0.0)], max_iter)
     yield scaler, centroids, parts
     for _ in range(1, largest):
         loosest = max(parts, key=lambda p: p.error)
         if loosest.error == 0:
             return
-        centroids, parts = _settle(points, [*centroids, tuple(loosest.farthest)[1:]], max_iter)
+        error, start = sum(p.error for p in parts), [*centroids, tuple(loosest.farthest)[1:]]
+        centroids, parts = _settle(points, summary, start, max_iter)
+        if sum(p.error for p in parts) > error:  # Plain steps never make a model worse.
+            centroids, parts = _settle(points, summary, start, max_iter, foresee=False)
         yield scaler, centroids, parts
 
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from marketlens.operators import segments
 from marketlens.operators.segments import compare_segment_models, moved_segments, refit_segments
 from marketlens.sources.catalogue import load_listings
 
@@ -47,3 +48,15 @@ def test_refitted_model(spark, data_root):
     assert [i for i, _ in model.centroids] == [0, 1, 2, 3] and (np.diff(centres[:, 0]) >= 0).all()
     for segment in range(4):
         assert np.abs(z[x.old_cluster == segment].mean(0) - centres[segment]).max() < 1e-3
+
+
+def test_few_passes_over_the_rows(spark, monkeypatch):
+    """Centroids go where a summary of all rows foresees them to rest, not one small step a pass."""
+    rng = np.random.default_rng(0)
+    rows = np.column_stack([rng.uniform(10, 90, 4000), rng.uniform(0, 90000, 4000), rng.uniform(0, 20, 4000)])
+    passes = []
+    serve = segments._served
+    monkeypatch.setattr(segments, "_served", lambda centroids: passes.append(len(centroids)) or serve(centroids))
+    catalogue = spark.createDataFrame(rows.tolist(), "price double, km_driven double, age double")
+    refit_segments(catalogue, 5)
+    assert set(passes) == {1, 2, 3, 4, 5} and len(passes) <= 40
